@@ -70,8 +70,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def complete_copies(spark: SparkSession, folder: str) -> list[str]:
-    """Sub-folders of ``folder`` whose write finished (they hold ``_SUCCESS``)."""
+def complete_copies(spark: SparkSession, folder: str, marker: str = "_SUCCESS") -> list[str]:
+    """Sub-folders of ``folder`` whose write finished (they hold ``marker``)."""
     fs, hpath = _fs(spark, folder)
     if not fs.exists(hpath):
         return []
@@ -79,7 +79,7 @@ def complete_copies(spark: SparkSession, folder: str) -> list[str]:
     for status in fs.listStatus(hpath):
         if status.isDirectory():
             child = status.getPath().toString()
-            if path_exists(spark, f"{child}/_SUCCESS"):
+            if path_exists(spark, f"{child}/{marker}"):
                 found.append(child)
     return sorted(found)
 

@@ -10,7 +10,13 @@ from fieldkit.plans.sql import reference_sql
 from tests.conftest import ODD, SMALL
 from tests.oracle import compare
 
-PLAN_MODULES = ["fieldkit.plans.triage", "fieldkit.plans.health", "fieldkit.plans.study", "fieldkit.plans.text"]
+PLAN_MODULES = [
+    "fieldkit.plans.triage",
+    "fieldkit.plans.health",
+    "fieldkit.plans.study",
+    "fieldkit.plans.text",
+    "fieldkit.plans.streams",
+]
 
 
 def find_query(name: str):
