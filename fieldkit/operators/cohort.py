@@ -127,8 +127,16 @@ def rates_at_day(aligned: DataFrame, population: DataFrame, day: int = 100) -> D
 def rate_growth(aligned: DataFrame, population: DataFrame, end: int = 100, span: int = 14) -> DataFrame:
     """Per-million rate on day ``end`` minus that on day ``end - span``, for cases and deaths.
 
-    Both days come from one pass with conditional aggregates; a county needs a
-    row on each day (one row per county-day is guaranteed by the alignment).
+    A difference of rates, not a ratio; a county needs a row on both days.
+    """
+    return outcome_rates(aligned, population, end, span).select(COUNTY, "case14", "death14")
+
+
+def outcome_rates(aligned: DataFrame, population: DataFrame, end: int = 100, span: int = 14) -> DataFrame:
+    """first_date, case1m, death1m on day ``end`` and their growth since day ``end - span``, in one pass.
+
+    Both days come from one pass of conditional aggregates over the aligned
+    series (one row per county-day), so the series is read once.
     """
     start = end - span
     ds = F.col("days_since")
@@ -136,6 +144,7 @@ def rate_growth(aligned: DataFrame, population: DataFrame, end: int = 100, span:
         aligned.where(ds.isin(start, end))
         .groupBy(COUNTY)
         .agg(
+            F.max("first_date").alias("first_date"),
             F.max(F.when(ds == end, F.col("cases"))).alias("c_end"),
             F.max(F.when(ds == end, F.col("deaths"))).alias("d_end"),
             F.max(F.when(ds == start, F.col("cases"))).alias("c_start"),
@@ -146,10 +155,14 @@ def rate_growth(aligned: DataFrame, population: DataFrame, end: int = 100, span:
         .where((F.col("n_end") > 0) & (F.col("n_start") > 0))
     )
     pop = F.col("population")
+    case_end, death_end = per_million(F.col("c_end"), pop), per_million(F.col("d_end"), pop)
     return both.join(population.select(COUNTY, "population"), COUNTY, "inner").select(
         COUNTY,
-        (per_million(F.col("c_end"), pop) - per_million(F.col("c_start"), pop)).alias("case14"),
-        (per_million(F.col("d_end"), pop) - per_million(F.col("d_start"), pop)).alias("death14"),
+        "first_date",
+        case_end.alias("case1m"),
+        death_end.alias("death1m"),
+        (case_end - per_million(F.col("c_start"), pop)).alias("case14"),
+        (death_end - per_million(F.col("d_start"), pop)).alias("death14"),
     )
 
 

@@ -192,3 +192,16 @@ def label_prevalence(rows: DataFrame, kept: list[str]) -> DataFrame:
         F.try_divide(F.col("positives").cast("double"), F.col("rows").cast("double")).alias("share"),
         F.rank().over(by_count).cast("int").alias("rank"),
     )
+
+
+def label_cooccurrence(clean: DataFrame, names: list[str]) -> DataFrame:
+    """(label_a, label_b, messages): clean rows where both labels are 1, for every pair a < b in label order.
+
+    One aggregate holds a sum per label pair (bounded by the label count, not
+    the data), so rows are never exploded into pairs.
+    """
+    v = F.col("values")
+    pairs = [(i, j) for i in range(len(names)) for j in range(i + 1, len(names))]
+    agg = clean.agg(*[F.sum(F.when((v[i] == 1) & (v[j] == 1), 1).otherwise(0)).alias(f"_c{i}_{j}") for i, j in pairs])
+    cells = F.array(*[F.struct(F.lit(names[i]).alias("label_a"), F.lit(names[j]).alias("label_b"), F.col(f"_c{i}_{j}").cast("long").alias("messages")) for i, j in pairs])
+    return agg.select(F.inline(cells)).where(F.col("messages") > 0)

@@ -23,9 +23,14 @@ def level_rows(census: DataFrame, level: str) -> DataFrame:
 
 
 def distinct_rows(census: DataFrame, columns: list[str]) -> DataFrame:
-    """One copy of every repeated census row, keeping ``columns``."""
+    """One copy of every repeated census row, keeping ``columns``.
+
+    Rows equal on the key are whole copies, so distinct (key + used columns)
+    rows are exactly the distinct rows; grouping on all of them keeps the
+    aggregate hash-based (no sort) and the shuffle narrow.
+    """
     keep = list(dict.fromkeys([*ROW_KEY, *columns]))
-    return census.select(*keep).dropDuplicates(ROW_KEY).select(*columns)
+    return census.select(*keep).dropDuplicates().select(*columns)
 
 
 def measure_lookup(census: DataFrame) -> DataFrame:

@@ -1,0 +1,65 @@
+"""Small relational helpers with the checks the built-ins leave out.
+
+Spark's ``drop`` ignores unknown names and ``select`` by position does not
+exist; these helpers make both explicit. Everything else stays a built-in call.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def _check(df: DataFrame, names: list[str]) -> None:
+    unknown = [n for n in names if n not in df.columns]
+    if unknown:
+        raise ValueError(f"unknown columns: {unknown}")
+
+
+def project_columns(df: DataFrame, keep: list[str] | None = None, drop: list[str] | None = None) -> DataFrame:
+    """Keep ``keep`` (in that order) or drop ``drop``; unknown names raise."""
+    if keep is not None:
+        _check(df, keep)
+        return df.select(*[F.col(f"`{c}`") for c in keep])
+    _check(df, drop or [])
+    return df.drop(*(drop or []))
+
+
+def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    _check(df, list(mapping))
+    return df.withColumnsRenamed(mapping)
+
+
+def column_range(df: DataFrame, start: int, stop: int | None = None) -> DataFrame:
+    """Columns by position, as a Python slice of ``df.columns``."""
+    return df.select(*[F.col(f"`{c}`") for c in df.columns[start:stop]])
+
+
+def filter_threshold(df: DataFrame, col: str, op: str, value) -> DataFrame:
+    """Strict comparisons only: '>' or '<' (NULLs never pass)."""
+    ops = {">": lambda c: c > value, "<": lambda c: c < value}
+    return df.where(ops[op](F.col(col)))
+
+
+def sort_rows(df: DataFrame, by: list[str], tie_break: list[str]) -> DataFrame:
+    """Ascending with NULLs last, then ``tie_break`` so the order is total."""
+    return df.orderBy(*[F.col(c).asc_nulls_last() for c in [*by, *tie_break]])
+
+
+def head_rows(df: DataFrame, order_by: list[str], n: int = 5) -> DataFrame:
+    """The first ``n`` rows in a stated order (a distributed top-n, not a full sort)."""
+    return df.orderBy(*order_by).limit(n)
+
+
+def table_shape(df: DataFrame) -> tuple[int, int]:
+    """(rows, columns)."""
+    return df.count(), len(df.columns)
+
+
+def null_safe_equal(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
+    """Join condition that treats NULL keys as equal."""
+    cond = None
+    for c in cols:
+        part = left[c].eqNullSafe(right[c])
+        cond = part if cond is None else cond & part
+    return cond

@@ -41,9 +41,8 @@ def outcome_table(daily: DataFrame, census: DataFrame, cities: DataFrame) -> Dat
     wide = M.city_measure_wide(M.city_measure_means(census, cities))
     aligned = C.days_since_first(C.valid_rows(daily))
     population = C.county_population(cities)
-    at_day = C.rates_at_day(aligned, population, OUTCOME_DAY).select("county_fips", "first_date", "case1m", "death1m")
-    growth = C.rate_growth(aligned, population, OUTCOME_DAY, GROWTH_SPAN)
-    return wide.join(at_day, "county_fips", "inner").join(growth, "county_fips", "inner").select(*OUTCOME_COLUMNS)
+    rates = C.outcome_rates(aligned, population, OUTCOME_DAY, GROWTH_SPAN)
+    return wide.join(rates, "county_fips", "inner").select(*OUTCOME_COLUMNS)
 
 
 # ---------------------------------------------------------------- county outcomes

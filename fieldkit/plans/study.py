@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fieldkit.operators import profile as P
 from fieldkit.operators import regression as R
 from fieldkit.plans.health import health_outcome_table, measure_lookup
+from fieldkit.session import work_root
 
 TARGET = "death1m"
 EXCLUDED_FEATURES = ("PAPTEST",)
@@ -40,8 +41,14 @@ def design(outcome: DataFrame) -> tuple[DataFrame, list[str]]:
     return design_rows, list(features)
 
 
+def study_table(spark: SparkSession, root: str) -> DataFrame:
+    """The study table, checkpointed for jobs that read it several times."""
+    work_root(spark)
+    return health_outcome_table(spark, root).checkpoint(eager=True)
+
+
 def _fit(spark: SparkSession, root: str) -> R.OlsFit:
-    rows, names = design(health_outcome_table(spark, root))
+    rows, names = design(study_table(spark, root))
     return R.fit_ols(rows.persist(), names)
 
 
@@ -88,7 +95,7 @@ def first_case_date_histogram(spark: SparkSession, root: str) -> DataFrame:
 
 
 def outcome_table_shape(spark: SparkSession, root: str) -> DataFrame:
-    outcome = health_outcome_table(spark, root)
+    outcome = study_table(spark, root)
     rows = outcome.count()
     measures = outcome.select(F.explode(F.map_keys("measures")).alias("k")).agg(F.countDistinct("k")).first()[0]
     return spark.createDataFrame([(rows, 10 + int(measures))], "rows bigint, columns bigint")
@@ -130,7 +137,7 @@ def significant_measures(spark: SparkSession, root: str) -> DataFrame:
 
 
 def holdout(spark: SparkSession, root: str) -> tuple[R.OlsFit, DataFrame, float]:
-    rows, names = design(health_outcome_table(spark, root))
+    rows, names = design(study_table(spark, root))
     rows = rows.persist()
     train, test = split_rows(rows)
     fit = R.fit_ols(train, names)
@@ -147,7 +154,7 @@ def ols_holdout_r2(spark: SparkSession, root: str) -> DataFrame:
 
 def health_regression_study(spark: SparkSession, root: str) -> DataFrame:
     """One long report: table shape, measures per category, correlations, the split fit and test R²."""
-    outcome = health_outcome_table(spark, root).persist()
+    outcome = study_table(spark, root)
     shape = outcome_table_shape(spark, root).first()
     fit, test, r2 = holdout(spark, root)
     sig = [(t, p) for t, _, _, _, p, _, _ in R.coefficient_rows(fit) if t != R.CONST and p < ALPHA]

@@ -13,6 +13,7 @@ from fieldkit.functions.text import serving_tokens
 from fieldkit.operators import text as T
 from fieldkit.operators.indexing import ordered_index
 from fieldkit.plans.triage import training_rows
+from fieldkit.session import work_root
 from fieldkit.sources.tables import read_table
 
 NGRAM_MAX = 2
@@ -23,32 +24,41 @@ def lexicon_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame
     return read_table(spark, root, "noun_lexicon"), read_table(spark, root, "noun_exceptions")
 
 
-def _tokens(spark: SparkSession, root: str) -> DataFrame:
+def training_documents(spark: SparkSession, root: str) -> DataFrame:
+    """(id, message) rows of the training set, checkpointed once per query.
+
+    The text jobs below read these rows several times (distinct tokens, token
+    positions, document count); the checkpoint keeps them from re-running the
+    clean-table join each time.
+    """
     rows, _ = training_rows(spark, root)
-    return T.document_tokens(rows)
+    work_root(spark)
+    return rows.select("id", "message").checkpoint(eager=True)
 
 
-def _lemmas(spark: SparkSession, root: str) -> DataFrame:
-    tokens = _tokens(spark, root)
+def _lemmas(spark: SparkSession, root: str, docs: DataFrame) -> DataFrame:
+    tokens = T.document_tokens(docs)
     lexicon, exceptions = lexicon_tables(spark, root)
     return T.lemma_tokens(tokens, T.lemmatize(tokens, lexicon, exceptions))
 
 
-def _grams(spark: SparkSession, root: str) -> DataFrame:
-    return T.ngrams(_lemmas(spark, root), NGRAM_MAX)
+def _grams(spark: SparkSession, root: str, docs: DataFrame | None = None) -> DataFrame:
+    docs = docs if docs is not None else training_documents(spark, root)
+    return T.ngrams(_lemmas(spark, root, docs), NGRAM_MAX)
 
 
 def message_tokens(spark: SparkSession, root: str) -> DataFrame:
-    return _tokens(spark, root)
+    rows, _ = training_rows(spark, root)
+    return T.document_tokens(rows.select("id", "message"))
 
 
 def token_lemmas(spark: SparkSession, root: str) -> DataFrame:
     lexicon, exceptions = lexicon_tables(spark, root)
-    return T.lemmatize(_tokens(spark, root), lexicon, exceptions)
+    return T.lemmatize(T.document_tokens(training_documents(spark, root)), lexicon, exceptions)
 
 
 def message_lemma_tokens(spark: SparkSession, root: str) -> DataFrame:
-    return _lemmas(spark, root)
+    return _lemmas(spark, root, training_documents(spark, root))
 
 
 def message_ngrams(spark: SparkSession, root: str) -> DataFrame:
@@ -64,18 +74,20 @@ def term_counts(spark: SparkSession, root: str) -> DataFrame:
     return T.term_counts(_grams(spark, root))
 
 
-def _frequencies(spark: SparkSession, root: str) -> DataFrame:
-    rows, _ = training_rows(spark, root)
-    n_docs = T.document_ids(rows).count()
-    return T.document_frequency(term_counts(spark, root), n_docs)
+def _counts_and_frequencies(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    docs = training_documents(spark, root)
+    n_docs = T.document_ids(docs).count()
+    counts = T.term_counts(_grams(spark, root, docs)).checkpoint(eager=True)
+    return counts, T.document_frequency(counts, n_docs)
 
 
 def document_frequency(spark: SparkSession, root: str) -> DataFrame:
-    return _frequencies(spark, root)
+    return _counts_and_frequencies(spark, root)[1]
 
 
 def tfidf_weights(spark: SparkSession, root: str) -> DataFrame:
-    return T.tfidf(term_counts(spark, root), _frequencies(spark, root))
+    counts, frequencies = _counts_and_frequencies(spark, root)
+    return T.tfidf(counts, frequencies)
 
 
 def top_terms_by_document_frequency(spark: SparkSession, root: str) -> DataFrame:

@@ -83,6 +83,12 @@ def label_display_names(spark: SparkSession, root: str) -> DataFrame:
     return L.display_names(L.label_names_frame(read_table(spark, root, "categories")))
 
 
+def label_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of labels positive on the same clean message (value 1), with how many messages carry both."""
+    clean, names = clean_rows(spark, root)
+    return L.label_cooccurrence(clean, names)
+
+
 def label_prevalence(spark: SparkSession, root: str) -> DataFrame:
     rows, kept = training_rows(spark, root)
     return L.label_prevalence(rows, kept)

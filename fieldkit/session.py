@@ -13,12 +13,18 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
-def build_session(master: str = "local[*]", app: str = "fieldkit", conf: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with adaptive execution and UTC time."""
-    builder = SparkSession.builder.master(master).appName(app)
+def build_session(master: str | None = "local[*]", app: str = "fieldkit", conf: dict | None = None) -> SparkSession:
+    """Create (or reuse) a session with adaptive execution and UTC time.
+
+    ``master=None`` keeps the master chosen by spark-submit.
+    """
+    builder = SparkSession.builder.appName(app)
+    if master is not None:
+        builder = builder.master(master)
     for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
