@@ -23,17 +23,16 @@ WORD_RUN = "[a-z0-9]+"
 SERVING_TOKEN = "[\\p{L}\\p{N}_]+(?=n't)|n't|'[\\p{L}]+|[\\p{L}\\p{N}_]+|[^\\s\\p{L}\\p{N}_]"
 
 
-def split_fused(tokens: Column) -> Column:
-    """Split the fused contractions of ``FUSED_WORDS`` into their halves."""
+def split_fused(lowered: Column) -> Column:
+    """Put a space inside each fused contraction of ``FUSED_WORDS`` that forms a whole word run.
 
-    def one(t: Column) -> Column:
-        case = None
-        for word, (a, b) in FUSED_WORDS.items():
-            arr = F.array(F.lit(a), F.lit(b))
-            case = F.when(t == word, arr) if case is None else case.when(t == word, arr)
-        return case.otherwise(F.array(t))
-
-    return F.flatten(F.transform(tokens, one))
+    Runs are maximal ``[a-z0-9]+`` stretches, so a word counts only when no
+    letter or digit touches it on either side.
+    """
+    out = lowered
+    for word, (a, b) in FUSED_WORDS.items():
+        out = F.regexp_replace(out, f"(?<![a-z0-9]){a}{b}(?![a-z0-9])", f"{a} {b}")
+    return out
 
 
 def word_tokens(text: Column) -> Column:
@@ -42,7 +41,7 @@ def word_tokens(text: Column) -> Column:
     NULL text counts as empty. Stop words and one-character tokens stay.
     """
     lowered = F.lower(F.coalesce(text, F.lit("")))
-    return split_fused(F.regexp_extract_all(lowered, F.lit(WORD_RUN), 0))
+    return F.regexp_extract_all(split_fused(lowered), F.lit(WORD_RUN), 0)
 
 
 def serving_tokens(text: Column) -> Column:

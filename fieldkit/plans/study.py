@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fieldkit.operators import profile as P
 from fieldkit.operators import regression as R
+from fieldkit.operators.relational import sort_rows
 from fieldkit.plans.health import health_outcome_table, measure_lookup
 from fieldkit.session import work_root
 
@@ -101,10 +102,6 @@ def outcome_table_shape(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame([(rows, 10 + int(measures))], "rows bigint, columns bigint")
 
 
-def measures_of_lookup(spark: SparkSession, root: str) -> DataFrame:
-    return measure_lookup(spark, root)
-
-
 def checkup_death_points(spark: SparkSession, root: str) -> DataFrame:
     outcome = health_outcome_table(spark, root)
     return outcome.select(
@@ -133,7 +130,8 @@ def significant_terms(spark: SparkSession, fit: R.OlsFit, alpha: float = ALPHA)
 def significant_measures(spark: SparkSession, root: str) -> DataFrame:
     terms = significant_terms(spark, _fit(spark, root))
     lookup = measure_lookup(spark, root).select("MeasureId", "Measure", "Category")
-    return terms.join(lookup, terms["term"] == lookup["MeasureId"], "left").select("term", "Measure", "Category")
+    described = terms.join(lookup, terms["term"] == lookup["MeasureId"], "left").select("term", "Measure", "Category")
+    return sort_rows(described, ["Category"], ["term", "Measure"])
 
 
 def holdout(spark: SparkSession, root: str) -> tuple[R.OlsFit, DataFrame, float]:

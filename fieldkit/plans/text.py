@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fieldkit.functions.text import serving_tokens
 from fieldkit.operators import text as T
 from fieldkit.operators.indexing import ordered_index
-from fieldkit.plans.triage import training_rows
+from fieldkit.plans.triage import usable_documents
 from fieldkit.session import work_root
 from fieldkit.sources.tables import read_table
 
@@ -31,9 +31,8 @@ def training_documents(spark: SparkSession, root: str) -> DataFrame:
     positions, document count); the checkpoint keeps them from re-running the
     clean-table join each time.
     """
-    rows, _ = training_rows(spark, root)
     work_root(spark)
-    return rows.select("id", "message").checkpoint(eager=True)
+    return usable_documents(spark, root).checkpoint(eager=True)
 
 
 def _lemmas(spark: SparkSession, root: str, docs: DataFrame) -> DataFrame:
@@ -48,8 +47,7 @@ def _grams(spark: SparkSession, root: str, docs: DataFrame | None = None) -> Dat
 
 
 def message_tokens(spark: SparkSession, root: str) -> DataFrame:
-    rows, _ = training_rows(spark, root)
-    return T.document_tokens(rows.select("id", "message"))
+    return T.document_tokens(usable_documents(spark, root))
 
 
 def token_lemmas(spark: SparkSession, root: str) -> DataFrame:

@@ -29,6 +29,16 @@ def clean_rows(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:
     return L.clean_messages(messages, categories, names), names
 
 
+def usable_documents(spark: SparkSession, root: str) -> DataFrame:
+    """(id, message) of the clean rows that training keeps, the rows of ``training_set``.
+
+    Which labels training keeps changes only the label map, never the rows, so
+    the documents need no label sums.
+    """
+    clean, names = clean_rows(spark, root)
+    return L.usable_rows(clean, names).select("id", "message")
+
+
 def training_rows(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:
     """Usable rows with the kept labels, and the kept names in label order."""
     clean, names = clean_rows(spark, root)
