@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fieldkit.functions.lemma_rules import CANDIDATE_SCHEMA, candidate_batches
 from fieldkit.functions.text import word_tokens
+from fieldkit.session import work_root
 
 ID = "id"
 
@@ -24,27 +25,34 @@ def lemmatize(tokens: DataFrame, lexicon: DataFrame, exceptions: DataFrame) -> D
     other tokens get rule candidates by rounds. The lemma is the shortest
     candidate found in the lexicon within the first round that has any (ties
     to the earlier candidate), else the token itself. Matching is exact.
+
+    The distinct tokens are checkpointed once (this runs a job), since the
+    candidate branches and the final join all read them.
     """
-    distinct = tokens.select("token").where(F.col("token").isNotNull()).distinct()
-    words = exceptions.select(F.col("word").alias("token")).distinct()
-    ruled = distinct.join(words, "token", "left_anti").mapInPandas(candidate_batches, CANDIDATE_SCHEMA)
+    work_root(tokens.sparkSession)
+    words = exceptions.select(F.col("word").alias("token"), F.lit(True).alias("_listed")).distinct()
+    distinct = (
+        tokens.select("token").where(F.col("token").isNotNull()).distinct()
+        .join(words, "token", "left")
+        .checkpoint(eager=True)
+    )
+    ruled = distinct.where(F.col("_listed").isNull()).select("token").mapInPandas(candidate_batches, CANDIDATE_SCHEMA)
+    listed_tokens = distinct.where(F.col("_listed")).select("token")
     listed = exceptions.select(
         F.col("word").alias("token"),
         F.lit(1).alias("round"),
         F.dense_rank().over(Window.partitionBy("word").orderBy("lemma")).cast("int").alias("ord"),
         F.col("lemma").alias("candidate"),
-    )
-    selves = distinct.join(words, "token", "left_semi").select(
-        "token", F.lit(1).alias("round"), F.lit(0).alias("ord"), F.col("token").alias("candidate")
-    )
-    candidates = ruled.unionByName(listed.join(distinct, "token", "left_semi")).unionByName(selves)
+    ).join(listed_tokens, "token", "left_semi")
+    selves = listed_tokens.select("token", F.lit(1).alias("round"), F.lit(0).alias("ord"), F.col("token").alias("candidate"))
+    candidates = ruled.unionByName(listed).unionByName(selves)
     known = lexicon.select(F.col("lemma").alias("candidate")).distinct()
     best = (
         candidates.join(known, "candidate", "left_semi")
         .groupBy("token")
         .agg(F.min(F.struct("round", F.length("candidate").alias("len"), "ord", "candidate")).alias("best"))
     )
-    return distinct.join(best, "token", "left").select(
+    return distinct.select("token").join(best, "token", "left").select(
         "token", F.coalesce(F.col("best.candidate"), F.col("token")).alias("lemma")
     )
 

@@ -27,16 +27,16 @@ def lexicon_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame
 def training_documents(spark: SparkSession, root: str) -> DataFrame:
     """(id, message) rows of the training set, checkpointed once per query.
 
-    The text jobs below read these rows several times (distinct tokens, token
-    positions, document count); the checkpoint keeps them from re-running the
-    clean-table join each time.
+    The text jobs below read these rows several times (token rows, document
+    count); the checkpoint keeps them from re-running the clean-table join.
     """
     work_root(spark)
     return usable_documents(spark, root).checkpoint(eager=True)
 
 
 def _lemmas(spark: SparkSession, root: str, docs: DataFrame) -> DataFrame:
-    tokens = T.document_tokens(docs)
+    # Token rows feed both the distinct-token lemma job and the positional join.
+    tokens = T.document_tokens(docs).checkpoint(eager=True)
     lexicon, exceptions = lexicon_tables(spark, root)
     return T.lemma_tokens(tokens, T.lemmatize(tokens, lexicon, exceptions))
 
