@@ -131,16 +131,20 @@ def label_sums(rows: DataFrame, n: int) -> list[int]:
     return [int(row[f"s{i}"] or 0) for i in range(n)]
 
 
+def keep_positive_labels(usable: DataFrame, names: list[str]) -> tuple[DataFrame, list[str]]:
+    """Restrict ``values`` to the labels positive somewhere in ``usable``; returns (rows, kept names)."""
+    sums = label_sums(usable, len(names))
+    kept = [i for i, s in enumerate(sums) if s > 0]
+    out = usable.select(ID, "message", F.array(*[F.col("values")[i] for i in kept]).alias("values"))
+    return out, [names[i] for i in kept]
+
+
 def training_rows(clean: DataFrame, names: list[str], related: str = "related") -> tuple[DataFrame, list[str]]:
     """Usable rows restricted to labels that are positive somewhere; returns (rows, kept names).
 
     ``rows`` has id, message and ``values`` (the kept labels only, in label order).
     """
-    usable = usable_rows(clean, names, related)
-    sums = label_sums(usable, len(names))
-    kept = [i for i, s in enumerate(sums) if s > 0]
-    out = usable.select(ID, "message", F.array(*[F.col("values")[i] for i in kept]).alias("values"))
-    return out, [names[i] for i in kept]
+    return keep_positive_labels(usable_rows(clean, names, related), names)
 
 
 def empty_labels(clean: DataFrame, names: list[str], spark, related: str = "related") -> DataFrame:
@@ -197,11 +201,21 @@ def label_prevalence(rows: DataFrame, kept: list[str]) -> DataFrame:
 def label_cooccurrence(clean: DataFrame, names: list[str]) -> DataFrame:
     """(label_a, label_b, messages): clean rows where both labels are 1, for every pair a < b in label order.
 
-    One aggregate holds a sum per label pair (bounded by the label count, not
-    the data), so rows are never exploded into pairs.
+    Rows are first counted per distinct label pattern (a hash aggregate on the
+    label array, combined map-side); pairs are then formed from the patterns
+    only, each weighted by its row count.
     """
-    v = F.col("values")
-    pairs = [(i, j) for i in range(len(names)) for j in range(i + 1, len(names))]
-    agg = clean.agg(*[F.sum(F.when((v[i] == 1) & (v[j] == 1), 1).otherwise(0)).alias(f"_c{i}_{j}") for i, j in pairs])
-    cells = F.array(*[F.struct(F.lit(names[i]).alias("label_a"), F.lit(names[j]).alias("label_b"), F.col(f"_c{i}_{j}").cast("long").alias("messages")) for i, j in pairs])
-    return agg.select(F.inline(cells)).where(F.col("messages") > 0)
+    if len(names) < 2:
+        return clean.sparkSession.createDataFrame([], "label_a string, label_b string, messages bigint")
+    patterns = clean.groupBy("values").agg(F.count(F.lit(1)).alias("_rows"))
+    ones = F.filter(F.sequence(F.lit(0), F.lit(len(names) - 1)), lambda i: F.col("values")[i] == 1)
+    pairs = F.flatten(
+        F.transform(ones, lambda i: F.transform(F.filter(ones, lambda j: j > i), lambda j: F.struct(i.alias("a"), j.alias("b"))))
+    )
+    counted = patterns.select("_rows", F.explode(pairs).alias("p")).groupBy("p.a", "p.b").agg(F.sum("_rows").alias("messages"))
+    labels = names_array(names)
+    return counted.select(
+        F.element_at(labels, F.col("a") + 1).alias("label_a"),
+        F.element_at(labels, F.col("b") + 1).alias("label_b"),
+        F.col("messages").cast("long").alias("messages"),
+    )
