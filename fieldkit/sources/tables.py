@@ -65,6 +65,12 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def file_status(spark: SparkSession, path: str):
+    """Hadoop FileStatus of one file (length, modification time)."""
+    fs, hpath = _fs(spark, path)
+    return fs.getFileStatus(hpath)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath))
