@@ -49,3 +49,18 @@ def test_cached_scan_loads_once_and_ignores_unfinished_copies(spark):
     assert len(calls) == 1
     assert first.count() == second.count() == 10
     assert second.columns == ["v"]
+
+
+def test_stored_clean_table_gives_the_training_set(spark):
+    from fieldkit.plans import triage
+    from tests.conftest import TINY
+
+    out = tempfile.mkdtemp(prefix="fieldkit-etl-")
+    names = triage.run_message_etl(spark, f"{TINY}/messages.parquet", f"{TINY}/categories.parquet", f"{out}/clean", f"{out}/bad")
+    stored = table_scan(spark, f"{out}/clean")
+    assert stored.columns == ["id", "message", "original", "genre", *names]
+    rows, kept = triage.load_training_set(spark, f"{out}/clean")
+    direct, direct_kept = triage.training_rows(spark, TINY)
+    assert kept == direct_kept
+    as_tuples = lambda df: sorted((r["id"], r["message"] or "", tuple(r["values"])) for r in df.collect())
+    assert as_tuples(rows) == as_tuples(direct)
