@@ -76,7 +76,12 @@ def document_tokens(rows: DataFrame, text: str = "message") -> DataFrame:
     id's texts gives each one its offset, so positions run on as if the texts
     were joined with spaces, without gathering a document into one row.
     """
-    pairs = rows.select(ID, F.col(text).alias("_text")).where(F.col("_text").isNotNull()).distinct()
+    # One shuffle by id serves both the distinct texts and the offset window.
+    pairs = (
+        rows.select(ID, F.col(text).alias("_text")).where(F.col("_text").isNotNull())
+        .repartition(ID)
+        .dropDuplicates([ID, "_text"])
+    )
     toks = pairs.select(ID, "_text", word_tokens(F.col("_text")).alias("_toks"))
     before = Window.partitionBy(ID).orderBy("_text").rowsBetween(Window.unboundedPreceding, -1)
     offset = F.coalesce(F.sum(F.size("_toks")).over(before), F.lit(0))
