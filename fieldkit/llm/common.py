@@ -44,7 +44,7 @@ def rows_with_key(df: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
 
 
 def grouped_frames(batches: Iterable[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
-    """Whole groups, one at a time, from batches sorted by ``keys``.
+    """Whole groups, one at a time, from batches sorted by ``keys``, which hold no nulls.
 
     Holds one group at a time, where ``applyInPandas`` pays a fixed cost per group.
     """
