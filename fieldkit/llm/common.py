@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fieldkit.session import scratch_path
 
-#: Rows of one long key that are broadcast at most; beyond it the join shuffles.
+#: A table of keys is broadcast up to this many rows; beyond it the join shuffles.
 BROADCAST_KEYS = 500_000
 
 
@@ -29,18 +29,17 @@ def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir.rstrip('/')}/documents.parquet")
 
 
-def rows_with_key(df: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
-    """Rows of ``df`` whose string ``key`` is in the one-column table ``wanted``.
+def rows_with_key(df: DataFrame, key: Column, wanted: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Rows of ``df`` whose ``key`` is in the one-column table ``wanted`` (or, with ``left_anti``, is not).
 
-    The keys' 64-bit hashes are broadcast while they are few (counted, not
-    guessed), so the rows of ``df`` stay where they are; more keys than that
-    are joined by a shuffle. Both ways compare the keys themselves.
+    ``wanted`` is broadcast while it is small (counted, not guessed), so the rows
+    of ``df`` stay where they are; a longer table is joined by a shuffle. A key
+    may be a struct, whose null fields equal each other.
     """
-    name = wanted.columns[0]
+    wanted = wanted.select(F.col(wanted.columns[0]).alias("__wanted_key"))
     if wanted.count() <= BROADCAST_KEYS:
         wanted = F.broadcast(wanted)
-    keyed = df.withColumn("__wanted_key", key)
-    return keyed.join(wanted.select(F.col(name).alias("__wanted_key")), "__wanted_key", "left_semi").drop("__wanted_key")
+    return df.withColumn("__wanted_key", key).join(wanted, "__wanted_key", how).drop("__wanted_key")
 
 
 def grouped_frames(batches: Iterable[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:

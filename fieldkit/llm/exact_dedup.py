@@ -135,21 +135,21 @@ def deduplicate(docs: DataFrame, digest=sha256_hex) -> DataFrame:
     )
 
 
-def keep_first_copies(docs: DataFrame) -> DataFrame:
+def without_exact_copies(docs: DataFrame) -> DataFrame:
     """``docs`` without exact copies, with all its columns; see :func:`deduplicate` for which row stays.
 
     Rows repeated with the same id and text are reduced to one of them.
     """
-    copies = stored(deduplicate(docs).where("kept").groupBy("doc_id", "digest").agg(F.count(F.lit(1)).alias("rows")), "kept")
-    names = docs.columns
-    marked = docs.select(F.struct(*[F.col(f"`{n}`") for n in names]).alias("row"), "doc_id", "text")
-    dropped_ids = copies.select(F.col("doc_id").alias("kept_id"), F.col("digest"), "rows")
-    kept = marked.join(dropped_ids, marked["doc_id"].eqNullSafe(F.col("kept_id")) & (sha256_hex(ascii_lower(marked["text"])) == F.col("digest")))
-    if copies.where("rows > 1").isEmpty():
-        return kept.select("row.*")
-    once = kept.where("rows = 1").select("row")
-    repeated = kept.where("rows > 1").groupBy("kept_id", "digest").agg(F.first("row").alias("row")).select("row")
-    return once.unionByName(repeated).select("row.*")
+    verdicts = stored(deduplicate(docs).groupBy("doc_id", "digest", "kept").agg(F.count(F.lit(1)).alias("rows")), "verdicts")
+    named = F.struct("doc_id", "digest").alias("named")
+    gone, repeated = verdicts.where("not kept").select(named), verdicts.where("kept and rows > 1").select(named)
+    key = F.struct("doc_id", sha256_hex(ascii_lower(F.col("text"))).alias("digest"))
+    kept = rows_with_key(docs, key, gone.unionByName(repeated), "left_anti")
+    if repeated.isEmpty():
+        return kept
+    row = F.struct(*[F.col(f"`{name}`") for name in docs.columns])
+    once = rows_with_key(docs, key, repeated).groupBy(key).agg(F.first(row).alias("row")).select("row.*")
+    return kept.unionByName(once)
 
 
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldkit.llm.common import read_documents, stored
+from fieldkit.llm.common import BROADCAST_KEYS, read_documents, stored
 from fieldkit.llm.vocabulary import tokenizer_file, word_encoder
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary, part int, place long"
@@ -132,6 +132,7 @@ def pack(pieces: DataFrame, capacity: Capacity | None = None) -> DataFrame:
     plan = spark.createDataFrame(best_fit(counts, capacity or Capacity()), PLAN)
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = per_part.select("length", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    starts = F.broadcast(starts) if per_part.count() <= BROADCAST_KEYS else starts
     ranked = pieces.join(starts, ["length", "part"]).withColumn("rank", F.col("before") + F.col("place"))
     run = F.broadcast(plan.withColumnRenamed("length", "run_length"))
     here = (F.col("length") == F.col("run_length")) & (F.col("rank") >= F.col("first")) & (F.col("rank") < F.col("last"))
@@ -143,6 +144,15 @@ def pack(pieces: DataFrame, capacity: Capacity | None = None) -> DataFrame:
     )
 
 
+def training_sequences(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """``docs`` as packed token pieces: ``doc_id, piece, start, length, ids, sequence_id, offset``.
+
+    Rows without a ``doc_id`` are packed too; a null or empty text is a piece with only the end id.
+    """
+    capacity = Capacity()
+    return pack(encode_pieces(docs, tokenizer_path, capacity.tokens), capacity)
+
+
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's token pieces and their place in sequences of 2048 tokens."""
     pieces = encode_pieces(read_documents(spark, sf_dir), tokenizer_file("word_bpe_49k.json"))
