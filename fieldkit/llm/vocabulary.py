@@ -9,6 +9,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+from array import array
 from functools import lru_cache
 from pathlib import Path
 
@@ -41,37 +42,74 @@ def byte_encoding(ranks: bytes):
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={})
 
 
-class WordEncoder:
-    """Encodes texts with a ``tokenizers`` vocabulary that never joins text across white space.
+def _byte_letters() -> dict[int, str]:
+    """The printable character that byte-level vocabularies write for each byte."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    rest = (b for b in range(256) if b not in printable)
+    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(rest)}
+
 
-    Such a vocabulary encodes a text as the sequence of its words, so each
-    distinct word is encoded once and remembered. Ids are little-endian
-    unsigned 32-bit integers. The memory is emptied when it holds
-    ``max_words`` words.
+class WordEncoder:
+    """Encodes texts with a lower-casing ``tokenizers`` vocabulary that never joins letters
+    with punctuation or text across white space.
+
+    Such a vocabulary encodes a text as the sequence of its words, so each distinct
+    word is encoded once and remembered. Plain Latin words go straight to the
+    merges, all others through the whole tokenizer. Ids are little-endian unsigned
+    32-bit integers. Of the words met before the last ``max_words``, only those in
+    use are remembered.
     """
 
+    PLAIN = re.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f]+")
+    MARKS = frozenset(",.;:!?")
+
     def __init__(self, definition: str, max_words: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        self.merge = self.tokenizer.model.tokenize
+        self.letters = _byte_letters()
         self.max_words = max_words
         self.known: dict[str, bytes] = {}
-
-    def _learn(self, words: list[str]) -> None:
-        for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
-            self.known[word] = b"".join(i.to_bytes(4, "little") for i in found.ids)
+        self.before: dict[str, bytes] = {}
+
+    def _plain(self, word: str) -> bytes:
+        lower = word.lower()
+        found = self.known.get(lower) or self.before.get(lower)
+        if found is None:
+            spelled = lower if lower.isascii() else lower.encode().decode("latin-1").translate(self.letters)
+            found = array("I", [token.id for token in self.merge(spelled)]).tobytes()
+            self.known[lower] = found
+        return found
+
+    def _learn(self, words: set[str]) -> None:
+        known, before, plain, others = self.known, self.before, self.PLAIN.fullmatch, []
+        for word in words:
+            if word in before:
+                known[word] = before[word]
+            elif plain(word):
+                known[word] = self._plain(word)
+            elif word[-1] in self.MARKS and plain(word, 0, len(word) - 1):
+                known[word] = self._plain(word[:-1]) + self._mark(word[-1])
+            else:
+                others.append(word)
+        for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
+            known[word] = array("I", found.ids).tobytes()
+
+    def _mark(self, mark: str) -> bytes:
+        if mark not in self.known:
+            self.known[mark] = array("I", self.tokenizer.encode(mark, add_special_tokens=False).ids).tobytes()
+        return self.known[mark]
 
     def encode(self, text: str) -> bytes:
         words = WHITE.split(text) if SEPARATORS.search(text) else text.split()
-        known = self.known
-        new = [w for w in dict.fromkeys(words) if w not in known]
+        if len(self.known) > self.max_words:
+            self.before, self.known = self.known, {}
+        new = set(words).difference(self.known)
         if new:
-            if len(known) + len(new) > self.max_words:
-                known.clear()
-                new = list(dict.fromkeys(words))
-            self._learn(new)
-        return b"".join([known[w] for w in words])
+            self._learn(new - {""})
+        return b"".join([self.known[word] for word in words if word])
 
 
 @lru_cache(maxsize=1)
