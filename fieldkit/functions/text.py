@@ -23,25 +23,31 @@ WORD_RUN = "[a-z0-9]+"
 SERVING_TOKEN = "[\\p{L}\\p{N}_]+(?=n't)|n't|'[\\p{L}]+|[\\p{L}\\p{N}_]+|[^\\s\\p{L}\\p{N}_]"
 
 
-def split_fused(lowered: Column) -> Column:
-    """Put a space inside each fused contraction of ``FUSED_WORDS`` that forms a whole word run.
+#: The settings of the training tokeniser, which a saved model keeps.
+TOKENIZER = {"word": WORD_RUN, "fused": FUSED_WORDS}
+
+
+def split_fused(lowered: Column, fused: dict = FUSED_WORDS) -> Column:
+    """Put a space inside each fused contraction of ``fused`` that forms a whole word run.
 
     Runs are maximal ``[a-z0-9]+`` stretches, so a word counts only when no
     letter or digit touches it on either side.
     """
     out = lowered
-    for word, (a, b) in FUSED_WORDS.items():
+    for word, (a, b) in fused.items():
         out = F.regexp_replace(out, f"(?<![a-z0-9]){a}{b}(?![a-z0-9])", f"{a} {b}")
     return out
 
 
-def word_tokens(text: Column) -> Column:
+def word_tokens(text: Column, tokenizer: dict | None = None) -> Column:
     """Training tokens: lower-case, keep ASCII letter/digit runs, split fused words.
 
     NULL text counts as empty. Stop words and one-character tokens stay.
+    ``tokenizer`` replaces :data:`TOKENIZER` by the settings of a saved model.
     """
+    rules = tokenizer or TOKENIZER
     lowered = F.lower(F.coalesce(text, F.lit("")))
-    return F.regexp_extract_all(split_fused(lowered), F.lit(WORD_RUN), 0)
+    return F.regexp_extract_all(split_fused(lowered, rules["fused"]), F.lit(rules["word"]), 0)
 
 
 def serving_tokens(text: Column) -> Column:

@@ -94,10 +94,11 @@ def clean_messages(messages: DataFrame, categories: DataFrame, names: list[str])
 
     Distinct rows of a join equal the join of distinct inputs (each output row
     determines both of its input rows), so both sides are deduplicated before
-    the join instead of after it. Columns: id, message, original, genre, values.
+    the join instead of after it. Label strings that differ in spelling but decode
+    alike count once. Columns: id, message, original, genre, values.
     """
     msgs = messages.select(ID, "message", "original", "genre").dropDuplicates()
-    labs = valid_label_rows(categories, names).select(ID, "values")
+    labs = valid_label_rows(categories, names).select(ID, "values").dropDuplicates()
     return msgs.join(labs, ID, "inner")
 
 
@@ -135,7 +136,7 @@ def keep_positive_labels(usable: DataFrame, names: list[str]) -> tuple[DataFrame
     """Restrict ``values`` to the labels positive somewhere in ``usable``; returns (rows, kept names)."""
     sums = label_sums(usable, len(names))
     kept = [i for i, s in enumerate(sums) if s > 0]
-    out = usable.select(ID, "message", F.array(*[F.col("values")[i] for i in kept]).alias("values"))
+    out = usable.select(ID, "message", F.array(*[F.col("values")[i] for i in kept]).cast("array<int>").alias("values"))
     return out, [names[i] for i in kept]
 
 

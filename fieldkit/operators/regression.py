@@ -3,8 +3,7 @@
 Spark computes the sufficient statistics in three aggregate passes over the
 design rows (means; centred cross products; residual sum of squares), so the
 fit scales with the row count while only a (k+1) x (k+1) matrix reaches the
-driver. Inference uses the Student t and F distributions through a regularised
-incomplete beta function.
+driver. The Student t and F distributions come from Commons Math.
 """
 
 from __future__ import annotations
@@ -22,43 +21,14 @@ CONST = "const"
 # ---------------------------------------------------------------- distributions
 
 
-def _beta_cf(a: float, b: float, x: float) -> float:
-    """Continued fraction of the incomplete beta function (modified Lentz)."""
-    tiny, eps = 1e-300, 1e-15
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 10_000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < eps:
-            break
-    return h
+def _commons_math():
+    """The Commons Math library that ships with Spark."""
+    return SparkSession.active().sparkContext._jvm.org.apache.commons.math3
 
 
 def betainc(a: float, b: float, x: float) -> float:
     """Regularised incomplete beta I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    log_front = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return math.exp(log_front) * _beta_cf(a, b, x) / a
-    return 1.0 - math.exp(log_front) * _beta_cf(b, a, 1.0 - x) / b
+    return float(_commons_math().special.Beta.regularizedBeta(float(x), float(a), float(b)))
 
 
 def t_two_sided_p(t: float, df: float) -> float:
@@ -69,18 +39,8 @@ def t_two_sided_p(t: float, df: float) -> float:
 
 
 def t_quantile(q: float, df: float) -> float:
-    """The ``q`` quantile (q > 0.5) of Student t, by bisection on the two-sided tail."""
-    target = 2.0 * (1.0 - q)
-    lo, hi = 0.0, 1.0
-    while t_two_sided_p(hi, df) > target:
-        hi *= 2.0
-    for _ in range(200):
-        mid = (lo + hi) / 2.0
-        if t_two_sided_p(mid, df) > target:
-            lo = mid
-        else:
-            hi = mid
-    return (lo + hi) / 2.0
+    """The ``q`` quantile of Student t."""
+    return float(_commons_math().distribution.TDistribution(float(df), 1e-13).inverseCumulativeProbability(float(q)))
 
 
 def f_upper_p(f: float, d1: float, d2: float) -> float:

@@ -69,7 +69,7 @@ def document_ids(rows: DataFrame) -> DataFrame:
     return rows.select(ID).distinct()
 
 
-def document_tokens(rows: DataFrame, text: str = "message") -> DataFrame:
+def document_tokens(rows: DataFrame, text: str = "message", tokenizer: dict | None = None) -> DataFrame:
     """(id, position, token): the tokens of each id's distinct texts in ascending text order.
 
     Each distinct (id, text) pair is tokenised on its own; a window over the
@@ -82,7 +82,7 @@ def document_tokens(rows: DataFrame, text: str = "message") -> DataFrame:
         .repartition(ID)
         .dropDuplicates([ID, "_text"])
     )
-    toks = pairs.select(ID, "_text", word_tokens(F.col("_text")).alias("_toks"))
+    toks = pairs.select(ID, "_text", word_tokens(F.col("_text"), tokenizer).alias("_toks"))
     before = Window.partitionBy(ID).orderBy("_text").rowsBetween(Window.unboundedPreceding, -1)
     offset = F.coalesce(F.sum(F.size("_toks")).over(before), F.lit(0))
     # The offset is fixed in its own projection, before the tokens are exploded.

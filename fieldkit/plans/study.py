@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from fieldkit.operators import profile as P
 from fieldkit.operators import regression as R
-from fieldkit.operators.relational import sort_rows
 from fieldkit.plans.health import health_outcome_table, measure_lookup
 from fieldkit.session import work_root
 
@@ -131,7 +130,7 @@ def significant_measures(spark: SparkSession, root: str) -> DataFrame:
     terms = significant_terms(spark, _fit(spark, root))
     lookup = measure_lookup(spark, root).select("MeasureId", "Measure", "Category")
     described = terms.join(lookup, terms["term"] == lookup["MeasureId"], "left").select("term", "Measure", "Category")
-    return sort_rows(described, ["Category"], ["term", "Measure"])
+    return described.orderBy(*[F.col(c).asc_nulls_last() for c in ("Category", "term", "Measure")])
 
 
 def holdout(spark: SparkSession, root: str) -> tuple[R.OlsFit, DataFrame, float]:

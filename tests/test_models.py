@@ -97,17 +97,17 @@ def test_classifier_learns_planted_words_and_round_trips(spark):
     lexicon = spark.createDataFrame([("flood",), ("fire",)], "lemma string")
     exceptions = spark.createDataFrame([], "word string, lemma string")
     path = tempfile.mkdtemp(prefix="fieldkit-model-") + "/model"
-    params = K.ForestParams(num_trees=5, max_depth=4, max_terms=50, parallelism=4)
+    params = K.ForestParams(trees=5, depth=8, columns=256)
     model = train_and_save(spark, rows, labels, lexicon, exceptions, path, params)
     report = {r["label"]: r for r in spark.read.parquet(f"{path}/report").collect()}
     assert report["water"]["f1"] > 0.9 and report["burn"]["f1"] > 0.9
     grid = spark.read.parquet(f"{path}/search").collect()
     assert len(grid) == 4 and sum(r["is_best"] for r in grid) == 1
     docs = spark.createDataFrame([(1, "flood and fire"), (2, "nothing here"), (3, None)], "id bigint, message string")
-    first = sorted(tuple(r) for r in model.predictions(spark, docs).collect())
+    first = sorted(tuple(r) for r in model.predictions(docs).collect())
     loaded = MessageClassifier.load(spark, path)
-    assert loaded.labels == labels
-    second = sorted(tuple(r) for r in loaded.predictions(spark, docs).collect())
+    assert loaded.labels == labels and loaded.tokenizer["word"] == "[a-z0-9]+"
+    second = sorted(tuple(r) for r in loaded.predictions(docs).collect())
     assert first == second
     by_doc = {(i, label): p for i, label, p in first}
     assert by_doc[(1, "water")] == 1 and by_doc[(1, "burn")] == 1 and by_doc[(2, "water")] == 0

@@ -22,6 +22,8 @@ from fieldkit.operators import profile as P
 from fieldkit.operators import regression as R
 from fieldkit.operators import text as T
 from fieldkit.operators.indexing import ordered_index
+from fieldkit.session import work_root
+from fieldkit.streaming import inbox
 
 CENSUS_COLS = [
     "Year", "StateAbbr", "StateDesc", "CityName", "GeographicLevel", "DataSource", "Category", "UniqueID",
@@ -303,3 +305,27 @@ def test_distribution_tails():
     assert R.t_two_sided_p(2.776445, 4) == pytest.approx(0.05, abs=1e-6)
     # With 2 numerator degrees the tail has a closed form: (1 + 2f/d2) ** (-d2/2).
     assert R.f_upper_p(3.0, 2, 10) == pytest.approx(1.6 ** -5, abs=1e-9)
+
+
+def test_label_strings_that_decode_alike_give_one_clean_row(spark):
+    # Made-up rows: the separator before the digit differs, the values don't.
+    messages = spark.createDataFrame([(1, "m", None, "direct")], "id bigint, message string, original string, genre string")
+    categories = spark.createDataFrame([(1, "related-1;aid-0"), (1, "related_1;aid-0")], "id bigint, categories string")
+    assert L.clean_messages(messages, categories, ["related", "aid"]).count() == 1
+
+
+def test_first_arriving_row_of_a_request_is_scored(spark, scratch):
+    # Made-up log: request 1 is sent again with another text and an earlier time.
+    rows = [(1, "2020-06-01 10:00:00", "web", "first"), (2, "2020-06-01 11:00:00", "web", "other"), (1, "2020-06-01 09:00:00", "web", "again")]
+    log = spark.createDataFrame(rows, "request_id bigint, received_at string, channel string, query string")
+    log.withColumn("received_at", F.to_timestamp("received_at")).coalesce(1).write.parquet(f"{scratch}/log")
+    work_root(spark)
+    found = {}
+
+    def handle(batch, batch_id):
+        scored = spark.createDataFrame([(2,)], "request_id bigint")
+        found.update({r["request_id"]: r["query"] for r in inbox.first_arrivals(batch, scored).collect()})
+
+    query = inbox.read_log(spark, f"{scratch}/log").writeStream.foreachBatch(handle).option("checkpointLocation", f"{scratch}/progress")
+    query.trigger(availableNow=True).start().awaitTermination()
+    assert found == {1: "first"}
