@@ -13,6 +13,9 @@ from fieldkit.session import scratch_path
 #: A table of keys is broadcast up to this many rows; beyond it the join shuffles.
 BROADCAST_KEYS = 500_000
 
+#: Documents that Spark hands to a Python worker at once.
+BATCH_ROWS = 500
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new Parquet folder below the shared work root and read it back.
@@ -29,6 +32,23 @@ def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir.rstrip('/')}/documents.parquet")
 
 
+def short_batches(df: DataFrame) -> DataFrame:
+    """``df``, after limiting how many rows Spark hands to Python at once in this session.
+
+    Documents are long: the default of 10,000 rows would hold tens of megabytes of
+    text several times over, in the executor and in its Python workers.
+    """
+    conf, key = df.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(key)) <= BATCH_ROWS:
+        conf.set(key, str(BATCH_ROWS))
+    return df
+
+
+def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
+    """``doc_id``, ``more`` and ``text`` of documents for a Python step; null text becomes empty."""
+    return short_batches(docs).select("doc_id", *more, F.coalesce("text", F.lit("")).alias("text"))
+
+
 def rows_with_key(df: DataFrame, key: Column, wanted: DataFrame, how: str = "left_semi") -> DataFrame:
     """Rows of ``df`` whose ``key`` is in the one-column table ``wanted`` (or, with ``left_anti``, is not).
 

@@ -20,7 +20,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldkit.llm.common import read_documents
+from fieldkit.llm.common import read_documents, short_batches
 
 #: Trigrams are counted in this many buckets per language, which bounds the model's size.
 BUCKETS = 1 << 16
@@ -31,7 +31,7 @@ SMOOTHING = 0.5
 OVERLAP = 3
 STEPS = 8
 #: Characters handled together when texts are scored.
-CHUNK_CHARS = 400_000
+CHUNK_CHARS = 200_000
 UNKNOWN = "und"
 
 
@@ -142,7 +142,7 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
             blocks = found.reshape(-1, BLOCK)
             yield pd.DataFrame({"lang": lang, "block": range(len(blocks)), "counts": list(blocks)})
 
-    rows = labelled.select("text", "lang").where("text is not null and lang is not null")
+    rows = short_batches(labelled).select("text", "lang").where("text is not null and lang is not null")
     summed = (
         rows.mapInPandas(count, "lang string, block int, counts array<double>")
         .groupBy("lang", "block")
@@ -184,7 +184,7 @@ def held_out(doc_id: Column) -> Column:
 
 def with_known_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` without the rows in no known language (null texts, or texts without a letter); all columns stay."""
-    return docs.where(identified(F.col("text"), model)["lang"] != UNKNOWN)
+    return short_batches(docs).where(identified(F.col("text"), model)["lang"] != UNKNOWN)
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:

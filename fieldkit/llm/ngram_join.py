@@ -24,13 +24,14 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldkit.llm.common import grouped_frames, read_documents, rows_with_key, stored
+from fieldkit.llm.common import grouped_frames, read_documents, rows_with_key, stored, texts_of
 
 #: Documents of a family that one block holds.
 BLOCK = 512
 #: Shingles compared at once inside a task.
 TERMS = 8192
-MAX_WORDS = 500_000
+#: Word hashes that a task remembers.
+MAX_WORDS = 150_000
 
 
 @dataclass(frozen=True)
@@ -136,7 +137,7 @@ def signatures(docs: DataFrame, forest: Forest) -> DataFrame:
                 }
             )
 
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).where("doc_id is not null")
+    texts = texts_of(docs).where("doc_id is not null")
     return stored(texts.mapInPandas(sign, "doc_id long, set_key binary, prefixes array<long>, sketch array<long>"), "signatures")
 
 
@@ -237,8 +238,7 @@ def compare_families(docs: DataFrame, nodes: DataFrame, family: DataFrame, fores
                 sets = [shingler(text) for text in batch["text"].iloc[lo : lo + 1000]]
                 yield pd.DataFrame({"set_key": map(set_key, sets), "shingles": [s.view(np.int64) for s in sets]})
 
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    sets = rows_with_key(texts, F.col("doc_id"), placed.select("keep_id")).select("text").mapInPandas(
+    sets = rows_with_key(texts_of(docs), F.col("doc_id"), placed.select("keep_id")).select("text").mapInPandas(
         shingles, "set_key binary, shingles array<long>"
     )
     others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))

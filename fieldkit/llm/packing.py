@@ -23,8 +23,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldkit.llm.common import BROADCAST_KEYS, read_documents, stored
-from fieldkit.llm.vocabulary import tokenizer_file, word_encoder
+from fieldkit.llm.common import BROADCAST_KEYS, read_documents, stored, texts_of
+from fieldkit.llm.vocabulary import WordEncoder, tokenizer_file
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary, part int, place long"
 PLAN = "length long, first long, last long, sequence long, sequences long, offset long"
@@ -53,7 +53,7 @@ def encode_pieces(docs: DataFrame, tokenizer_path: str, length: int = 2048, end_
     end, step = end_id.to_bytes(4, "little"), 4 * length
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = word_encoder(definition)
+        encoder = WordEncoder(definition)
         part = TaskContext.get().partitionId()
         placed = np.zeros(length + 1, np.int64)
         for batch in batches:
@@ -69,8 +69,7 @@ def encode_pieces(docs: DataFrame, tokenizer_path: str, length: int = 2048, end_
                 made = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids", "part", "place"])
                 yield made.astype({"doc_id": "Int64"})
 
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return stored(texts.mapInPandas(encode, PIECES), "pieces")
+    return stored(texts_of(docs).mapInPandas(encode, PIECES), "pieces")
 
 
 def best_fit(counts: dict[int, int], capacity: Capacity) -> list[tuple[int, int, int, int, int, int]]:

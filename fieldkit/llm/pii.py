@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldkit.llm.common import read_documents, stored
+from fieldkit.llm.common import read_documents, short_batches, stored, texts_of
 
 KINDS = ("email", "ip", "card", "phone")
 LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -172,7 +172,7 @@ def scan(docs: DataFrame) -> DataFrame:
                 rows.append((doc_id, *map(kinds.count, KINDS), [f"{k}:{lo}:{hi}" for k, lo, hi in fixed], *columns))
             yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
 
-    return stored(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(find, schema), "pii-scan")
+    return stored(texts_of(docs).mapInPandas(find, schema), "pii-scan")
 
 
 def learn_secrets(scanned: DataFrame) -> SecretModel:
@@ -219,7 +219,7 @@ def _replaced(text: str, spans: list[tuple[str, int, int]]) -> str:
 def without_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data replaced in ``text``; ``n_chars``, where present, follows the new text."""
     model = learn_secrets(scan(docs))
-    clean = docs.withColumn("text", redacted(F.col("text"), model))
+    clean = short_batches(docs).withColumn("text", redacted(F.col("text"), model))
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else clean
 
 

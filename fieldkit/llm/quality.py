@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldkit.llm.common import read_documents, stored
+from fieldkit.llm.common import read_documents, stored, texts_of
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 DIGITS = re.compile(r"\d+")
@@ -102,7 +102,7 @@ def statistics(docs: DataFrame, host: Column) -> DataFrame:
             rows = [(i, h, hashed(t), *text_statistics(t)) for i, h, t in batch.itertuples(index=False)]
             yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
 
-    texts = docs.select("doc_id", host.cast("string").alias("host"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = texts_of(docs, host.cast("string").alias("host"))
     return stored(texts.mapInPandas(measure, STATISTICS).withColumn("row", F.monotonically_increasing_id()), "text-statistics")
 
 

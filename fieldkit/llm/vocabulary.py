@@ -63,7 +63,7 @@ class WordEncoder:
     PLAIN = re.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f]+")
     MARKS = frozenset(",.;:!?")
 
-    def __init__(self, definition: str, max_words: int = 400_000):
+    def __init__(self, definition: str, max_words: int = 150_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -110,9 +110,3 @@ class WordEncoder:
         if new:
             self._learn(new - {""})
         return b"".join([self.known[word] for word in words if word])
-
-
-@lru_cache(maxsize=1)
-def word_encoder(definition: str) -> WordEncoder:
-    """The encoder of this Python worker, kept between tasks."""
-    return WordEncoder(definition)
