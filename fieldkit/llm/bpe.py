@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldkit.llm.common import read_documents
+from fieldkit.llm.common import read_documents, stored, texts_of
 from fieldkit.llm.vocabulary import SPLIT_PATTERN, byte_encoding, read_ranks, tokenizer_file
 
 #: Token ids fit into this many bits.
@@ -36,7 +36,7 @@ SPREAD = 1_540_483_477
 FIRST_WORD = 1 << ID_BITS
 SPACES = re.compile(r"\s ")
 #: Characters of text whose documents share one list of words.
-BLOCK_CHARS = 32_000_000
+BLOCK_CHARS = 8_000_000
 #: The fold takes a number of steps that grows with the square of a word's length.
 #: Longer words, which natural text hardly has, are merged by the vocabulary's library.
 FOLDED_BYTES = 64
@@ -131,7 +131,7 @@ class BlockWords:
 
 
 def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """``doc_id, ids`` per row of ``docs`` (``doc_id, text``; null text is empty).
+    """``doc_id, ids`` per row of ``docs`` (``doc_id, text``; null text is empty), stored.
 
     ``ids`` holds little-endian unsigned 32-bit token ids, as the vocabulary's own
     library gives them without special tokens. The documents of a block and its list
@@ -171,11 +171,11 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
                     made = [b"".join([table[n] for n in array("i", text)]) for text in texts[lo : lo + 500]]
                     yield pd.DataFrame({"doc_id": doc_ids[lo : lo + 500], "ids": made}).astype({"doc_id": "string"})
 
-    texts = docs.select(F.col("doc_id").cast("string").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = texts_of(docs).withColumn("doc_id", F.col("doc_id").cast("string"))
     blocks = texts.mapInPandas(number, "doc_ids array<string>, texts array<binary>, words array<array<bigint>>")
     merged = F.transform("words", lambda word: folded_ids(word, literal(shifts), literal(slots)).cast("array<int>"))
     made = blocks.select("doc_ids", "texts", merged.alias("words")).mapInPandas(assemble, "doc_id string, ids binary")
-    return made.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType).alias("doc_id"), "ids")
+    return stored(made.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType).alias("doc_id"), "ids"), "token-ids")
 
 
 @lru_cache(maxsize=1)
