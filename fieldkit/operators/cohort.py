@@ -44,13 +44,14 @@ def date_parse_errors(daily: DataFrame, country: str = "United States") -> DataF
 
 
 def valid_rows(daily: DataFrame, country: str = "United States") -> DataFrame:
-    """(county_fips, report_date, cases, deaths) for rows with a county and a readable date."""
+    """(county_fips, report_date, cases, deaths, state) for rows with a county and a readable date."""
     d = us_rows(daily, country)
     return d.select(
         F.col("county_fips_number").alias(COUNTY),
         parse_report_date(F.col("report_date")).alias(DATE),
         F.col("people_positive_cases_count").alias("cases"),
         F.col("people_death_count").alias("deaths"),
+        F.col("province_state_name").alias("state"),
     ).where(F.col(COUNTY).isNotNull() & F.col(DATE).isNotNull())
 
 
@@ -208,3 +209,42 @@ def report_quality(valid: DataFrame) -> DataFrame:
         (F.datediff(F.max(DATE), F.min(DATE)) + 1 - F.count(F.lit(1))).cast("long").alias("missing_days"),
         F.count(F.when(F.col("cases") < F.col("prev_cases"), 1)).alias("decreases"),
     )
+
+
+def doubling_times(aligned: DataFrame) -> DataFrame:
+    """(county_fips, doubling, reached_day, days): when each county's cases first reached 2, 4, 8, ... times day 0.
+
+    The highest count so far decides, so a later fall undoes nothing. A day that
+    passes several levels reaches them all.
+    """
+    order = Window.partitionBy(COUNTY).orderBy("days_since")
+    counted = aligned.where((F.col("days_since") >= 0) & F.col("cases").isNotNull())
+    highest = counted.select(COUNTY, "days_since", F.max("cases").over(order).alias("top"), F.first("cases").over(order).alias("base"))
+    guess = F.floor(F.log2(F.col("top") / F.col("base")) + F.lit(1e-9)).cast("int")
+    # The logarithm is rounded, so the level is checked in whole numbers.
+    level = guess - F.when(F.col("base") * F.pow(F.lit(2.0), guess) > F.col("top"), 1).otherwise(0)
+    levels = highest.select(COUNTY, "days_since", level.alias("level"))
+    passed = levels.withColumn("before", F.lag("level", 1, 0).over(order)).where("level > before")
+    reached = passed.select(COUNTY, F.col("days_since").alias("reached_day"), F.explode(F.sequence(F.col("before") + 1, F.col("level"))).alias("doubling"))
+    since = F.col("reached_day") - F.lag("reached_day", 1, 0).over(Window.partitionBy(COUNTY).orderBy("doubling"))
+    return reached.select(COUNTY, "doubling", "reached_day", since.alias("days"))
+
+
+def weekly_new_counts(valid: DataFrame) -> DataFrame:
+    """(state, week_start, counties, new_cases, new_deaths) from the counties' cumulative counts.
+
+    Each county adds the change since its last known count to the week of its
+    report, so a county that skips reports keeps its count until the next one.
+    """
+    days = valid.where(F.col("state").isNotNull()).groupBy("state", COUNTY, DATE).agg(F.max("cases").alias("cases"), F.max("deaths").alias("deaths"))
+    before = Window.partitionBy("state", COUNTY).orderBy(DATE).rowsBetween(Window.unboundedPreceding, -1)
+
+    def change(count: str) -> F.Column:
+        return F.coalesce(F.col(count) - F.coalesce(F.last(count, ignorenulls=True).over(before), F.lit(0)), F.lit(0))
+
+    changes = days.select("state", COUNTY, F.to_date(F.date_trunc("week", DATE)).alias("week_start"), change("cases").alias("c"), change("deaths").alias("d"))
+    # One row per county and week first, so that counties are counted without a distinct aggregate.
+    weeks = changes.groupBy("state", "week_start", COUNTY).agg(F.sum("c").alias("c"), F.sum("d").alias("d"))
+    return weeks.groupBy("state", "week_start").agg(
+        F.count(F.lit(1)).alias("counties"), F.sum("c").alias("new_cases"), F.sum("d").alias("new_deaths")
+    )

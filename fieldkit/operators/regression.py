@@ -85,15 +85,25 @@ def complete_rows(df: DataFrame, features: dict[str, Column], target: Column) ->
     return rows.dropna(how="any")
 
 
-def fit_ols(rows: DataFrame, names: list[str]) -> OlsFit:
-    """Least squares of y on x0..x{k-1} plus an intercept.
+@dataclass(frozen=True)
+class CrossProducts:
+    """Row count, means and centred cross products of the features x0..x{k-1} and y."""
 
-    Raises ValueError when the design lacks full column rank or leaves no
-    residual degrees of freedom.
-    """
-    k = len(names)
-    xs = [F.col(f"x{i}") for i in range(k)]
-    y = F.col("y")
+    n: int
+    means: np.ndarray
+    mean_y: float
+    sxx: np.ndarray
+    sxy: np.ndarray
+    sst: float
+
+    def of(self, kept: list[int]) -> "CrossProducts":
+        """The same rows with only the features ``kept``."""
+        return CrossProducts(self.n, self.means[kept], self.mean_y, self.sxx[np.ix_(kept, kept)], self.sxy[kept], self.sst)
+
+
+def cross_products(rows: DataFrame, k: int) -> CrossProducts:
+    """Two aggregate passes: the means, then the products about them."""
+    xs, y = [F.col(f"x{i}") for i in range(k)], F.col("y")
     first = rows.agg(F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(f"m{i}") for i, c in enumerate(xs)], F.avg(y).alias("my")).first()
     n = int(first["n"])
     if n - k - 1 < 1:
@@ -111,18 +121,29 @@ def fit_ols(rows: DataFrame, names: list[str]) -> OlsFit:
     sxx = np.zeros((k, k))
     for i, j in pairs:
         sxx[i, j] = sxx[j, i] = float(second[f"s{i}_{j}"])
-    sxy = np.array([float(second[f"sy{i}"]) for i in range(k)])
-    sst = float(second["syy"])
-    scale = np.sqrt(np.diag(sxx))
-    if k and (np.any(scale == 0) or np.linalg.matrix_rank(sxx / np.outer(scale, scale), tol=1e-10) < k):
+    return CrossProducts(n, means, my, sxx, np.array([float(second[f"sy{i}"]) for i in range(k)]), float(second["syy"]))
+
+
+def solve_ols(sums: CrossProducts, names: list[str], rows: DataFrame | None = None) -> OlsFit:
+    """The fit that belongs to ``sums``. With ``rows``, a third pass sums their squared residuals;
+    without, the sum follows from the cross products, which is exact up to rounding.
+
+    Raises ValueError when the design lacks full column rank.
+    """
+    k, n, means = len(names), sums.n, sums.means
+    scale = np.sqrt(np.diag(sums.sxx))
+    if k and (np.any(scale == 0) or np.linalg.matrix_rank(sums.sxx / np.outer(scale, scale), tol=1e-10) < k):
         raise ValueError("the design matrix lacks full column rank (a feature is constant or collinear)")
-    inv = np.linalg.inv(sxx) if k else np.zeros((0, 0))
-    slopes = inv @ sxy if k else np.zeros(0)
-    intercept = my - float(means @ slopes) if k else my
-    pred = F.lit(intercept)
-    for i in range(k):
-        pred = pred + xs[i] * F.lit(float(slopes[i]))
-    sse = float(rows.agg(F.sum((y - pred) * (y - pred)).alias("sse")).first()["sse"])
+    inv = np.linalg.inv(sums.sxx) if k else np.zeros((0, 0))
+    slopes = inv @ sums.sxy if k else np.zeros(0)
+    intercept = sums.mean_y - float(means @ slopes) if k else sums.mean_y
+    if rows is None:
+        sse = max(sums.sst - float(slopes @ sums.sxy), 0.0)
+    else:
+        pred = F.lit(intercept)
+        for i in range(k):
+            pred = pred + F.col(f"x{i}") * F.lit(float(slopes[i]))
+        sse = float(rows.agg(F.sum((F.col("y") - pred) * (F.col("y") - pred)).alias("sse")).first()["sse"])
     s2 = sse / (n - k - 1)
     var_slopes = s2 * np.diag(inv) if k else np.zeros(0)
     var_int = s2 * (1.0 / n + float(means @ inv @ means)) if k else s2 / n
@@ -133,11 +154,20 @@ def fit_ols(rows: DataFrame, names: list[str]) -> OlsFit:
         n=n,
         k=k,
         sse=sse,
-        sst=sst,
+        sst=sums.sst,
         feature_means=means,
     )
 
 
+def fit_ols(rows: DataFrame, names: list[str]) -> OlsFit:
+    """Least squares of y on x0..x{k-1} plus an intercept.
+
+    Raises ValueError when the design lacks full column rank or leaves no
+    residual degrees of freedom.
+    """
+    return solve_ols(cross_products(rows, len(names)), names, rows)
+
+
 def summary_frame(spark: SparkSession, fit: OlsFit) -> DataFrame:
     """One row of fit statistics: n, k, df_resid, R², adjusted R², F and its p, LL, AIC, BIC."""
     n, k, d = fit.n, fit.k, fit.df_resid

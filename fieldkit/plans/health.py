@@ -60,6 +60,14 @@ def county_days_since_first(spark: SparkSession, root: str) -> DataFrame:
     return _aligned(spark, root).select("county_fips", "report_date", "days_since", "cases", "deaths")
 
 
+def county_case_doubling_time(spark: SparkSession, root: str) -> DataFrame:
+    return C.doubling_times(_aligned(spark, root))
+
+
+def state_weekly_new_cases(spark: SparkSession, root: str) -> DataFrame:
+    return C.weekly_new_counts(C.valid_rows(read_table(spark, root, "daily")))
+
+
 def county_population(spark: SparkSession, root: str) -> DataFrame:
     return _population(spark, root)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fieldkit.operators import profile as P
 from fieldkit.operators import regression as R
-from fieldkit.plans.health import health_outcome_table, measure_lookup
+from fieldkit.plans.health import city_measure_wide, county_rates_at_day, health_outcome_table, measure_lookup
 from fieldkit.session import work_root
 
 TARGET = "death1m"
@@ -133,6 +133,43 @@ def significant_measures(spark: SparkSession, root: str) -> DataFrame:
     return described.orderBy(*[F.col(c).asc_nulls_last() for c in ("Category", "term", "Measure")])
 
 
+def death_model_selection(spark: SparkSession, root: str, limit: float = 0.05) -> DataFrame:
+    """Drop the least significant term and refit on the same rows until every term left is significant.
+
+    One row per term of the first fit, with the figures of the last fit that held it;
+    ``dropped_step`` numbers the terms in the order they went.
+    """
+    rows, names = design(study_table(spark, root))
+    # The rows stay the same, so every refit follows from one set of cross products.
+    sums = R.cross_products(rows, len(names))
+    kept, found, step = list(range(len(names))), {}, 0
+    while True:
+        terms = R.coefficient_rows(R.solve_ols(sums.of(kept), [names[i] for i in kept]))
+        found |= {term: (None, coef, std_err, p) for term, coef, std_err, _, p, _, _ in terms}
+        worst = min((t for t in terms if t[0] != R.CONST and t[4] >= limit), key=lambda t: (-t[4], t[0]), default=None)
+        if worst is None:
+            break
+        step += 1
+        found[worst[0]] = (step, *found[worst[0]][1:])
+        kept.remove(names.index(worst[0]))
+    schema = "term string, dropped_step int, coef double, std_err double, p_value double"
+    return spark.createDataFrame([(term, *figures) for term, figures in found.items()], schema)
+
+
+def city_death_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Expected deaths per million for every city that holds all measures of the death model, beside its county's own."""
+    fit = _fit(spark, root)
+    cities = city_measure_wide(spark, root)
+    ids = [term for term in fit.terms if term not in (R.CONST, "density")]
+    values = {"density": F.col("density"), **{m: F.try_element_at("measures", F.lit(m)) for m in ids}}
+    complete = cities.where(F.forall(F.array(*[values[m] for m in ids]), lambda v: v.isNotNull())) if ids else cities
+    expected = fit.predict([values[term] for term in fit.terms if term != R.CONST])
+    rates = county_rates_at_day(spark, root).select("county_fips", "death1m")
+    return complete.select(*ROW_KEY, expected.alias("expected_death1m")).join(rates, "county_fips", "left").select(
+        *ROW_KEY, "expected_death1m", "death1m", (F.col("death1m") - F.col("expected_death1m")).alias("difference")
+    )
+
+
 def holdout(spark: SparkSession, root: str) -> tuple[R.OlsFit, DataFrame, float]:
     rows, names = design(study_table(spark, root))
     rows = rows.persist()

@@ -38,7 +38,8 @@ def _lemmas(spark: SparkSession, root: str, docs: DataFrame) -> DataFrame:
     # Token rows feed both the distinct-token lemma job and the positional join.
     tokens = T.document_tokens(docs).checkpoint(eager=True)
     lexicon, exceptions = lexicon_tables(spark, root)
-    return T.lemma_tokens(tokens, T.lemmatize(tokens, lexicon, exceptions))
+    # The lemmas are written before the join, so that adaptive execution can split a frequent token's rows.
+    return T.lemma_tokens(tokens, T.lemmatize(tokens, lexicon, exceptions).checkpoint(eager=True))
 
 
 def _grams(spark: SparkSession, root: str, docs: DataFrame | None = None) -> DataFrame:
@@ -85,7 +86,8 @@ def document_frequency(spark: SparkSession, root: str) -> DataFrame:
 
 def tfidf_weights(spark: SparkSession, root: str) -> DataFrame:
     counts, frequencies = _counts_and_frequencies(spark, root)
-    return T.tfidf(counts, frequencies)
+    # Written before the join, so that adaptive execution can split a frequent term's rows.
+    return T.tfidf(counts, frequencies.checkpoint(eager=True))
 
 
 def top_terms_by_document_frequency(spark: SparkSession, root: str) -> DataFrame:

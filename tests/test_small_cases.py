@@ -329,3 +329,17 @@ def test_first_arriving_row_of_a_request_is_scored(spark, scratch):
     query = inbox.read_log(spark, f"{scratch}/log").writeStream.foreachBatch(handle).option("checkpointLocation", f"{scratch}/progress")
     query.trigger(availableNow=True).start().awaitTermination()
     assert found == {1: "first"}
+
+
+def test_doublings_count_from_the_first_case(spark):
+    # 3, 5, 6 and 30 cases on days 0, 1, 2 and 5, then a fall; the second county never doubles.
+    rows = [(1, d, c) for d, c in ((-1, 0), (0, 3), (1, 5), (2, 6), (5, 30), (6, 4), (7, None))] + [(2, 0, 5), (2, 3, 9)]
+    found = C.doubling_times(spark.createDataFrame(rows, "county_fips bigint, days_since int, cases bigint"))
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 2, 2), (1, 2, 5, 3), (1, 3, 5, 0)]
+
+
+def test_weekly_counts_carry_skipped_reports_forward(spark):
+    day = lambda d: dt.date(2020, 6, d)  # 1 June 2020 is a Monday
+    rows = [(1, day(1), 5, 1, "A"), (1, day(1), 5, 1, "A"), (2, day(2), 3, None, "A"), (1, day(9), 9, 1, "A"), (2, day(16), 2, 1, "A"), (3, day(1), 7, 7, None)]
+    found = C.weekly_new_counts(spark.createDataFrame(rows, "county_fips bigint, report_date date, cases bigint, deaths bigint, state string"))
+    assert sorted(map(tuple, found.collect())) == [("A", day(1), 2, 8, 1), ("A", day(8), 1, 4, 0), ("A", day(15), 1, -1, 1)]
