@@ -36,7 +36,7 @@ SPREAD = 1_540_483_477
 FIRST_WORD = 1 << ID_BITS
 SPACES = re.compile(r"\s ")
 #: Characters of text whose documents share one list of words.
-BLOCK_CHARS = 8_000_000
+BLOCK_CHARS = 4_000_000
 #: The fold takes a number of steps that grows with the square of a word's length.
 #: Longer words, which natural text hardly has, are merged by the vocabulary's library.
 FOLDED_BYTES = 64
