@@ -111,3 +111,16 @@ def test_classifier_learns_planted_words_and_round_trips(spark):
     assert first == second
     by_doc = {(i, label): p for i, label, p in first}
     assert by_doc[(1, "water")] == 1 and by_doc[(1, "burn")] == 1 and by_doc[(2, "water")] == 0
+
+
+def test_search_scores_every_row_of_the_held_out_folds(spark):
+    rows, labels = _made_up_training(spark)
+    nothing = spark.createDataFrame([], "word string, lemma string")
+    # Trees without a split predict the majority, so only rows of "related" alone are right.
+    params = K.ForestParams(trees=5, depth=0, columns=64, max_rows=150)
+    _, results, _, _ = classifier.train_classifier(spark, rows, labels, nothing.select("lemma"), nothing, params)
+    folds = classifier.fold_assignment(classifier.split_assignment(rows))
+    right = F.avg((F.array_size(F.array_remove("values", 0)) == 1).cast("double"))
+    each = [r[1] for r in rows.join(folds, "id").groupBy("fold").agg(right).collect()]
+    assert len(each) == 5
+    assert [accuracy for _, _, accuracy in results] == pytest.approx([np.mean(each)] * 4)
