@@ -124,3 +124,19 @@ def test_search_scores_every_row_of_the_held_out_folds(spark):
     each = [r[1] for r in rows.join(folds, "id").groupBy("fold").agg(right).collect()]
     assert len(each) == 5
     assert [accuracy for _, _, accuracy in results] == pytest.approx([np.mean(each)] * 4)
+
+
+def test_forests_learn_from_a_bounded_number_of_rows(spark, monkeypatch):
+    # Made-up messages, many for each id.
+    clean = spark.createDataFrame([(i % 40, f"help {i}", [1, i % 2]) for i in range(800)], "id bigint, message string, values array<int>")
+    rows, labels = L.training_rows(clean, ["related", "water"])
+    nothing = spark.createDataFrame([], "word string, lemma string")
+    sizes, fit = [], K.fit_forests
+
+    def watched(session, tables, *rest):
+        sizes.extend(len(sample.fold) for sample, _, _ in tables)
+        return fit(session, tables, *rest)
+
+    monkeypatch.setattr(K, "fit_forests", watched)
+    classifier.train_classifier(spark, rows, labels, nothing.select("lemma"), nothing, K.ForestParams(trees=2, depth=0, columns=64, max_rows=100))
+    assert set(sizes) == {100}
