@@ -2,8 +2,8 @@
 
 Every paragraph passes points for its length and its commas to the elements
 that contain it, fewer the further up. An element's points are discounted by
-the share of its text that is link text. The best container and those of its
-siblings that score well are the main text.
+the share of its text that is link text. The best container is the main text,
+with all that stands around it except menus: elements that are mostly links.
 """
 
 from __future__ import annotations
@@ -44,7 +44,9 @@ SCOPE = frozenset("article aside body div dl footer form header html main nav ol
 NAME = re.compile("[a-z]+")
 #: Share of a paragraph's points for its parent, the parent's parent and so on.
 LEVELS = (1.0, 0.5, 0.25, 0.125)
-SIBLING_SHARE = 0.2
+#: Outside the best container, text with a larger share of link text is a menu.
+MENU_LINKS = 0.5
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
 class PageTree(HTMLParser):
@@ -52,18 +54,19 @@ class PageTree(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.tags, self.parents, self.last = ["#page"], [-1], [0]
+        self.tags, self.parents = ["#page"], [-1]
         self.text_chars, self.link_chars = [0], [0]
         self.open, self.outside, self.links = [0], 0, 0
         self.skipped = [False]
-        self.blocks: list[tuple[int, str]] = []
+        self.blocks: list[tuple[int, str, bool]] = []
         self.words: list[str] = []
+        self.linked = 0
 
     def finish_block(self) -> None:
         text = " ".join("".join(self.words).split())
-        self.words = []
         if text:
-            self.blocks.append((self.open[-1], text))
+            self.blocks.append((self.open[-1], text, self.linked > MENU_LINKS * len(text)))
+        self.words, self.linked = [], 0
 
     def handle_starttag(self, tag, attrs):
         if tag in BLOCKS:
@@ -76,7 +79,6 @@ class PageTree(HTMLParser):
             self.end(ended, within=SCOPE)
         self.tags.append(tag)
         self.parents.append(self.open[-1])
-        self.last.append(0)
         self.text_chars.append(0)
         self.link_chars.append(0)
         self.open.append(len(self.tags) - 1)
@@ -105,7 +107,6 @@ class PageTree(HTMLParser):
 
     def skipped_end(self, node: int) -> None:
         parent = self.parents[node]
-        self.last[node] = len(self.tags) - 1
         self.outside -= self.skipped.pop()
         self.links -= self.tags[node] == "a"
         if parent >= 0:
@@ -119,6 +120,7 @@ class PageTree(HTMLParser):
             self.text_chars[self.open[-1]] += size
             if self.links:
                 self.link_chars[self.open[-1]] += size
+                self.linked += size
 
     @staticmethod
     def is_outside(attrs) -> bool:
@@ -133,9 +135,9 @@ class PageTree(HTMLParser):
         self.finish_block()
         self.close_down_to(0)
         points: dict[int, float] = {}
-        for node, text in self.blocks:
+        for node, text, _ in self.blocks:
             worth = 1 + text.count(",") + len(text) / 100
-            if self.tags[node] in ("p", "pre", "li", "td", "blockquote", "h1", "h2", "h3", "h4", "h5", "h6"):
+            if self.tags[node] in ("p", "pre", "li", "td", "blockquote", *HEADINGS):
                 node = self.parents[node]
             for share in LEVELS:
                 if node < 0:
@@ -150,10 +152,21 @@ class PageTree(HTMLParser):
         while above >= 0 and self.tags[above] not in ("article", "main"):
             above = self.parents[above]
         best = above if above >= 0 else best
-        floor = SIBLING_SHARE * score.get(best, 0.0)
-        kept = [n for n, s in score.items() if n != best and self.parents[n] == self.parents[best] and s > 0 and s >= floor]
-        ranges = [(n, self.last[n]) for n in [best, *kept]]
-        return [text for node, text in self.blocks if any(lo <= node <= hi for lo, hi in ranges)]
+        above, kept = self.ancestors(best), []
+        for node, parent in enumerate(self.parents):
+            if node == best or node in above:
+                kept.append(True)
+            elif parent in above:
+                kept.append(self.tags[node] in HEADINGS or self.link_chars[node] <= MENU_LINKS * self.text_chars[node])
+            else:
+                kept.append(kept[parent])
+        return [text for node, text, menu in self.blocks if kept[node] and not (menu and node in above)]
+
+    def ancestors(self, node: int) -> set[int]:
+        found = set()
+        while (node := self.parents[node]) >= 0:
+            found.add(node)
+        return found
 
 
 def main_text(html: str | None) -> str:

@@ -108,6 +108,17 @@ def test_main_text_leaves_the_rest_of_the_page_out():
     assert html.main_text(page) == "Title\nFirst paragraph, with & commas, yes\nSecond one\nitem"
 
 
+def test_text_around_the_best_container_is_kept_without_menus():
+    body = "<p>A long paragraph, with commas, and more, that goes on.</p>" * 9
+    menu = "<a href=x>Home</a> | <a href=y>About</a>"
+    page = (
+        f"<body><h1><a href=z>Headline</a></h1><div>{menu}<p>Lead</p><ul><li>{menu}</li></ul>Loose text<div>{body}</div>"
+        f"<section><h2>Note</h2><p>Short</p></section></div><p>See <a href=s>here</a> for sources</p><div>{menu}</div></body>"
+    )
+    long = ["A long paragraph, with commas, and more, that goes on."] * 9
+    assert html.main_text(page).split("\n") == ["Headline", "Lead", "Loose text", *long, "Note", "Short", "See here for sources"]
+
+
 @pytest.mark.parametrize("page", [None, "", "<p>", "<!-- only -->", "<nav>menu</nav>"])
 def test_pages_without_text_are_empty(page):
     assert html.main_text(page) == ""
