@@ -2,8 +2,9 @@
 
 Emails, IP addresses, card and phone numbers follow exact patterns. Passwords
 and access tokens have no such pattern, so three labelers vote on every long
-unbroken string: the shape of the string, a gazetteer of the word before it,
-and its context (assigned or quoted). Expectation-maximisation over all vote
+unbroken string, and on any string assigned to a word that announces a secret:
+the shape of the string, a gazetteer of the word before it, and its context
+(assigned or quoted). Expectation-maximisation over all vote
 patterns of the corpus estimates how reliable each labeler is, and a logistic
 classifier of the string's features is trained on the resulting probabilities.
 """
@@ -32,6 +33,10 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 STRING = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{12,}+")
 BEFORE = re.compile(r"""([A-Za-z_]+)["']?\s*([=:]?)\s*(["']?)$""")
+SIGN = re.compile("[=:]+>?")
+#: What follows an assignment sign: a quoted string, or all up to the next blank without closing punctuation.
+VALUE = re.compile(r"""\s*+(?:(["'])((?:(?!\1)[^\n])++)\1|["']?(\S+))""")
+CLOSING = """.,;)]}>"'"""
 #: Words that announce a secret.
 SECRET_WORDS = frozenset("password passwd pwd passphrase secret token apikey api_key key auth bearer credential access_token".split())
 FEATURES = ("digit", "letter", "hexadecimal", "announced", "assigned", "quoted", "long", "very_long")
@@ -76,28 +81,56 @@ def fixed_spans(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
+def announced_values(text: str) -> Iterator[tuple[int, int, str, str]]:
+    """Strings of any length assigned to a word that announces a secret, as ``start, end, word, quote``."""
+    done = 0
+    for sign in SIGN.finditer(text):
+        context = BEFORE.search(text, max(0, sign.start() - 30), sign.start()) if sign.start() >= done else None
+        found = VALUE.match(text, sign.end()) if context and context[1].lower() in SECRET_WORDS else None
+        if not found:
+            continue
+        start, end = found.span(2 if found[1] else 3)
+        if not found[1]:
+            end = start + len(found[3].rstrip(CLOSING))
+        if text[start:end].strip():
+            yield start, end, context[1], text[start - 1] if text[start - 1] in "\"'" else ""
+            done = end
+
+
+def code_of(value: str, word: str, sign: bool, quote: bool) -> int:
+    """Votes and features of a string after ``word``, packed into one number."""
+    digit, letter = not value.isalpha() and bool(DIGIT.search(value)), not value.isdigit()
+    announced = word.lower() in SECRET_WORDS
+    shape = YES if digit and letter and len(value) >= 16 else ABSTAIN if digit else NO
+    gazetteer = ABSTAIN if not word else YES if announced else NO
+    hexadecimal = digit and not value.strip("0123456789abcdefABCDEF")
+    code = (shape * 3 + gazetteer) * 3 + (YES if sign or quote else NO)
+    for feature in (digit, letter, hexadecimal, announced, sign, quote, len(value) >= 16, len(value) >= 32):
+        code = 2 * code + feature
+    return code
+
+
 def candidates(text: str, taken: list[tuple[str, int, int]]) -> list[tuple[int, int, int]]:
-    """Long unbroken strings outside ``taken`` as ``start, end, code``; the code packs votes and features."""
-    rows = []
+    """Strings that may be secrets as ``start, end, code``; the code packs votes and features.
+
+    These are announced values that no span of ``taken`` covers, and long unbroken
+    strings outside both. A value with blanks may be a sentence, so long strings in it count too.
+    """
+    rows, closed = [], [(lo, hi) for _, lo, hi in taken]
+    for start, end, word, quote in announced_values(text):
+        if not any(lo <= start and end <= hi for _, lo, hi in taken):
+            rows.append((start, end, code_of(text[start:end], word, True, bool(quote))))
+            if len(text[start:end].split()) == 1:
+                closed.append((start, end))
+    known = {(start, end) for start, end, _ in rows}
     for match in STRING.finditer(text):
         start, end = match.span()
-        if any(start < hi and lo < end for _, lo, hi in taken):
+        if (start, end) in known or any(start < hi and lo < end for lo, hi in closed):
             continue
-        value = match.group()
-        digit, letter = not value.isalpha() and bool(DIGIT.search(value)), not value.isdigit()
         context = BEFORE.search(text, max(0, start - 30), start)
         word, sign, quote = context.groups() if context else ("", "", "")
-        announced = word.lower() in SECRET_WORDS
-        shape = YES if digit and letter and len(value) >= 16 else ABSTAIN if digit else NO
-        gazetteer = ABSTAIN if not word else YES if announced else NO
-        assigned = bool(sign or quote)
-        hexadecimal = digit and not value.strip("0123456789abcdefABCDEF")
-        features = (digit, letter, hexadecimal, announced, bool(sign), bool(quote), len(value) >= 16, len(value) >= 32)
-        code = (shape * 3 + gazetteer) * 3 + (YES if assigned else NO)
-        for feature in features:
-            code = 2 * code + feature
-        rows.append((start, end, code))
-    return rows
+        rows.append((start, end, code_of(match.group(), word, bool(sign), bool(quote))))
+    return sorted(rows)
 
 
 def votes_of(codes: np.ndarray) -> np.ndarray:

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from fieldkit.llm import bpe, chat, exact_dedup, language, ngram_join, packing, quality, token_counts
+from fieldkit.llm import bpe, chat, exact_dedup, language, ngram_join, packing, pii, quality, token_counts
 from fieldkit.llm.vocabulary import SPLIT_PATTERN, byte_encoding, tokenizer_file
 from fieldkit.session import scratch_path
 from tests.conftest import SMALL, TINY
@@ -135,6 +135,15 @@ def test_held_out_languages_are_recognised(spark):
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("double"))).first()[0] > 0.95
 
 
+def test_short_passwords_and_those_with_symbols_are_replaced(spark):
+    # Made-up credentials among made-up prose with long words.
+    rows = [(i, f"an uncharacteristically long sentence {i} about the administration: nothing") for i in range(50)]
+    rows += [(100, "password: hunter2."), (101, 'password = "S3cure!Pass99" # x'), (102, "token=0123456789abcdef0123456789abcdef, ok")]
+    found = {r["doc_id"]: r["text"] for r in pii.without_personal_data(documents(spark, rows)).collect()}
+    assert [found[i] for i in (100, 101, 102)] == ["password: <secret>.", 'password = "<secret>" # x', "token=<secret>, ok"]
+    assert all(found[i] == text for i, text in rows[:50])
+
+
 def test_lines_of_many_documents_are_removed_and_depleted_documents_rejected(spark):
     common = "the same long notice stands at the foot of every single page of this whole host"
     # Words of letters only, since lines that differ in their digits alone count as one.
