@@ -15,7 +15,7 @@ from fieldkit.llm.vocabulary import tokenizer_file
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents in a language that the labelled ones teach; texts without a letter go."""
+    """Keep documents in a language that the labelled ones teach, or all with letters if none is labelled."""
     return language.with_known_language(docs, language.learn_languages(docs))
 
 

@@ -30,6 +30,8 @@ SMOOTHING = 0.5
 #: Neighbouring trigrams overlap by two letters, so three of them carry about the evidence of one.
 OVERLAP = 3
 STEPS = 8
+#: A text fits no learned language if chance explains it over e^7, about 1,000, times better: a word or two is no proof.
+DOUBT = 7.0
 #: Characters handled together when texts are scored.
 CHUNK_CHARS = 200_000
 UNKNOWN = "und"
@@ -78,17 +80,32 @@ class LanguageModel:
 
     def proportions(self, texts: list[str]) -> np.ndarray:
         """Share of each language in each text; rows of texts without a letter are zero."""
-        out = np.zeros((len(texts), len(self.names)))
+        return self._judged(texts)[0]
+
+    def fits(self, texts: list[str]) -> np.ndarray:
+        """Whether each text has letters, and chance does not explain them far better than its mixture.
+
+        Chance is an even spread over all trigrams. Without any language to compare with, letters are enough.
+        """
+        if not self.names:
+            return np.array([any(map(str.isalpha, t)) for t in texts], bool)
+        shares, gain = self._judged(texts)
+        return shares.any(axis=1) & (gain > -DOUBT)
+
+    def _judged(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Shares per text, and the log-likelihood of its mixture over that of chance; zeros without a letter."""
+        shares, gain = np.zeros((len(texts), len(self.names))), np.zeros(len(texts))
         if self.names:
             for start, chunk in _chunks(texts):
-                out[start : start + len(chunk)] = self._mixture(chunk)
-        return out
+                at = slice(start, start + len(chunk))
+                shares[at], gain[at] = self._mixture(chunk)
+        return shares, gain
 
-    def _mixture(self, texts: list[str]) -> np.ndarray:
+    def _mixture(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         owner, bucket = trigram_buckets(texts)
-        shares = np.zeros((len(texts), len(self.names)))
+        shares, gain = np.zeros((len(texts), len(self.names))), np.zeros(len(texts))
         if not len(owner):
-            return shares
+            return shares, gain
         pairs = np.sort((owner.astype(np.uint64) << np.uint64(16)) | bucket)
         first = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1]]))
         times = np.diff(np.append(first, len(pairs))).astype(np.float32)
@@ -114,18 +131,20 @@ class LanguageModel:
         rank = np.argsort(order, axis=1)
         penalty = 0.5 * np.log(np.maximum(total / OVERLAP, 2))
         best = np.eye(len(self.names), dtype=np.float32)[order[:, 0]]
-        score = likelihood(best) - penalty
+        likely = likelihood(best)
+        score = likely - penalty
         ceiling = likelihood(mixed)
         for size in range(2, len(self.names) + 1):
             if not (ceiling - size * penalty > score).any():
                 break
             share = np.where(rank < size, mixed, 0)
             share = fit(share / share.sum(axis=1, keepdims=True), 3)
-            now = likelihood(share) - size * penalty
+            found = likelihood(share)
+            now = found - size * penalty
             better = now > score
-            best[better], score[better] = share[better], now[better]
-        shares[present] = best
-        return shares
+            best[better], score[better], likely[better] = share[better], now[better], found[better]
+        shares[present], gain[present] = best, likely + total * np.log(BUCKETS) / OVERLAP
+        return shares, gain
 
 
 def learn_languages(labelled: DataFrame) -> LanguageModel:
@@ -183,8 +202,16 @@ def held_out(doc_id: Column) -> Column:
 
 
 def with_known_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` without the rows in no known language (null texts, or texts without a letter); all columns stay."""
-    return short_batches(docs).where(identified(F.col("text"), model)["lang"] != UNKNOWN)
+    """``docs`` without null texts, texts without a letter, and texts that fit no learned language; all columns stay.
+
+    When no language was learned, every text with a letter stays.
+    """
+
+    @F.pandas_udf("boolean")
+    def fits(texts: pd.Series) -> pd.Series:
+        return pd.Series(model.fits(texts.tolist()))
+
+    return short_batches(docs).where(fits(F.coalesce(F.col("text"), F.lit(""))))
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:

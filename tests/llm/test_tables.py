@@ -144,6 +144,18 @@ def test_short_passwords_and_those_with_symbols_are_replaced(spark):
     assert all(found[i] == text for i, text in rows[:50])
 
 
+def test_only_texts_that_were_judged_are_dropped_for_their_language(spark):
+    # Made-up languages: the second one is never labelled.
+    rows = [(i, "taka tika toka " * 200, "ka") for i in range(20)] + [(30, "mulu veno ripe " * 9, None), (31, "12 !?", None), (32, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+
+    def kept(docs):
+        return {r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, "").collect()}
+
+    assert kept(docs) == set(range(20))
+    assert kept(docs.withColumn("lang", F.lit(None).cast("string"))) == {*range(20), 30}
+
+
 def test_lines_of_many_documents_are_removed_and_depleted_documents_rejected(spark):
     common = "the same long notice stands at the foot of every single page of this whole host"
     # Words of letters only, since lines that differ in their digits alone count as one.
