@@ -43,15 +43,15 @@ def date_parse_errors(daily: DataFrame, country: str = "United States") -> DataF
     )
 
 
-def valid_rows(daily: DataFrame, country: str = "United States") -> DataFrame:
-    """(county_fips, report_date, cases, deaths, state) for rows with a county and a readable date."""
+def valid_rows(daily: DataFrame, country: str = "United States", *more: F.Column) -> DataFrame:
+    """(county_fips, report_date, cases, deaths) and ``more`` for rows with a county and a readable date."""
     d = us_rows(daily, country)
     return d.select(
         F.col("county_fips_number").alias(COUNTY),
         parse_report_date(F.col("report_date")).alias(DATE),
         F.col("people_positive_cases_count").alias("cases"),
         F.col("people_death_count").alias("deaths"),
-        F.col("province_state_name").alias("state"),
+        *more,
     ).where(F.col(COUNTY).isNotNull() & F.col(DATE).isNotNull())
 
 

@@ -15,6 +15,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldkit.operators.moments import sum_of_products
+
 CONST = "const"
 
 
@@ -102,26 +104,15 @@ class CrossProducts:
 
 
 def cross_products(rows: DataFrame, k: int) -> CrossProducts:
-    """Two aggregate passes: the means, then the products about them."""
+    """Two passes: the means, then all products about them as one sum of matrices."""
     xs, y = [F.col(f"x{i}") for i in range(k)], F.col("y")
     first = rows.agg(F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(f"m{i}") for i, c in enumerate(xs)], F.avg(y).alias("my")).first()
     n = int(first["n"])
     if n - k - 1 < 1:
         raise ValueError(f"least squares needs more rows than terms: {n} rows for {k + 1} terms")
-    means = np.array([first[f"m{i}"] for i in range(k)], dtype=float)
-    my = float(first["my"])
-    cx = [xs[i] - F.lit(float(means[i])) for i in range(k)]
-    cy = y - F.lit(my)
-    pairs = [(i, j) for i in range(k) for j in range(i, k)]
-    second = rows.agg(
-        *[F.sum(cx[i] * cx[j]).alias(f"s{i}_{j}") for i, j in pairs],
-        *[F.sum(cx[i] * cy).alias(f"sy{i}") for i in range(k)],
-        F.sum(cy * cy).alias("syy"),
-    ).first()
-    sxx = np.zeros((k, k))
-    for i, j in pairs:
-        sxx[i, j] = sxx[j, i] = float(second[f"s{i}_{j}"])
-    return CrossProducts(n, means, my, sxx, np.array([float(second[f"sy{i}"]) for i in range(k)]), float(second["syy"]))
+    means = np.array([*(first[f"m{i}"] for i in range(k)), first["my"]], dtype=float)
+    sums = sum_of_products(rows.select(F.array(*xs, y)), lambda values: values - means)
+    return CrossProducts(n, means[:k], float(means[k]), sums[:k, :k], sums[:k, k], float(sums[k, k]))
 
 
 def solve_ols(sums: CrossProducts, names: list[str], rows: DataFrame | None = None) -> OlsFit:

@@ -65,7 +65,8 @@ def county_case_doubling_time(spark: SparkSession, root: str) -> DataFrame:
 
 
 def state_weekly_new_cases(spark: SparkSession, root: str) -> DataFrame:
-    return C.weekly_new_counts(C.valid_rows(read_table(spark, root, "daily")))
+    state = F.col("province_state_name").alias("state")
+    return C.weekly_new_counts(C.valid_rows(read_table(spark, root, "daily"), "United States", state))
 
 
 def county_population(spark: SparkSession, root: str) -> DataFrame:

@@ -49,7 +49,7 @@ def study_table(spark: SparkSession, root: str) -> DataFrame:
 
 def _fit(spark: SparkSession, root: str) -> R.OlsFit:
     rows, names = design(study_table(spark, root))
-    return R.fit_ols(rows.persist(), names)
+    return R.fit_ols(rows, names)
 
 
 def split_rows(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -85,7 +85,7 @@ def measure_death_correlations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def outcome_histograms(spark: SparkSession, root: str) -> DataFrame:
-    return P.histogram_bins(outcome_long(health_outcome_table(spark, root)))
+    return P.histogram_bins(outcome_long(study_table(spark, root)))
 
 
 def first_case_date_histogram(spark: SparkSession, root: str) -> DataFrame:
@@ -172,7 +172,6 @@ def city_death_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def holdout(spark: SparkSession, root: str) -> tuple[R.OlsFit, DataFrame, float]:
     rows, names = design(study_table(spark, root))
-    rows = rows.persist()
     train, test = split_rows(rows)
     fit = R.fit_ols(train, names)
     return fit, test, R.holdout_r2(test, fit)
