@@ -27,6 +27,8 @@ from fieldkit.operators.moments import blocks
 
 #: Added to components so that they sort as unsigned numbers.
 SHIFT = 1 << 31
+#: Nodes of the trie that are visited together.
+SIBLINGS = 4096
 
 
 @dataclass(frozen=True)
@@ -42,27 +44,32 @@ class Codebook:
 def nearest(parts: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Number of the nearest entry and the squared distance to it, for distinct parts in lexicographic order.
 
-    Each node of the trie is a range of rows with equal components up to a depth.
-    Ties go to the lower entry.
+    A node of the trie is a range of rows with equal components up to a depth. The
+    walk takes up to ``SIBLINGS`` nodes of one depth at a time and finishes what is
+    below them before their neighbours. Ties go to the lower entry.
     """
     count, depths = parts.shape
     chosen, error = np.zeros(count, np.int64), np.zeros(count, np.int64)
-    nodes = [(0, count, 0, np.zeros(len(entries), np.int64))] if count else []
-    while nodes:
-        first, end, depth, reached = nodes.pop()
-        values = parts[first:end, depth]
-        starts = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))
-        sizes = np.diff(np.append(starts, end - first))
-        distances = reached + (values[starts][:, None] - entries[:, depth]) ** 2
-        single = sizes == 1
-        leaves = first + starts[single]
-        total = distances[single]
+    # Rows, the node each row belongs to, the nodes' distances to all entries so far, and their depth.
+    todo = [(np.arange(count), np.zeros(count, np.int64), np.zeros((1, len(entries)), np.int64), 0)] if count else []
+    while todo:
+        rows, node, reached, depth = todo.pop()
+        values = parts[rows, depth]
+        new = np.append(True, (values[1:] != values[:-1]) | (node[1:] != node[:-1]))
+        starts = np.flatnonzero(new)
+        distances = reached[node[starts]] + (values[starts][:, None] - entries[:, depth]) ** 2
+        single = np.diff(np.append(starts, len(rows))) == 1
+        leaves, total = rows[starts[single]], distances[single]
         for at in range(depth + 1, depths):
-            total = total + (parts[leaves, at][:, None] - entries[:, at]) ** 2
+            total += (parts[leaves, at][:, None] - entries[:, at]) ** 2
         best = total.argmin(axis=1)
         chosen[leaves], error[leaves] = best, total[np.arange(len(best)), best]
-        for i in np.flatnonzero(~single)[::-1].tolist():
-            nodes.append((first + int(starts[i]), first + int(starts[i] + sizes[i]), depth + 1, distances[i]))
+        child = np.cumsum(new) - 1
+        shared = ~single[child]
+        rows, child, distances = rows[shared], (np.cumsum(~single) - 1)[child[shared]], distances[~single]
+        for lo in range(0, len(distances), SIBLINGS):
+            first, end = np.searchsorted(child, [lo, lo + SIBLINGS])
+            todo.append((rows[first:end], child[first:end] - lo, distances[lo : lo + SIBLINGS], depth + 1))
     return chosen, error
 
 

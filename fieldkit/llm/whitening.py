@@ -71,7 +71,7 @@ def rotated(factor: np.ndarray) -> np.ndarray:
     for _ in range(60):
         largest = 0.0
         for _ in range(len(players) - 1):
-            pairs = np.array([(a, b) for a, b in zip(players[:half], players[half:][::-1], strict=True) if min(a, b) >= 0])
+            pairs = np.array([(a, b) for a, b in zip(players[:half], players[half:][::-1], strict=True) if min(a, b) >= 0], int).reshape(-1, 2)
             players = [players[0], players[-1], *players[1:-1]]
             left, right = columns[:, pairs[:, 0]], columns[:, pairs[:, 1]]
             a, b, c = (left * left).sum(axis=0), (right * right).sum(axis=0), (left * right).sum(axis=0)
