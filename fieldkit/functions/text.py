@@ -18,9 +18,21 @@ FUSED_WORDS = {
 
 WORD_RUN = "[a-z0-9]+"
 
-# Serving-side pattern: word runs (with a trailing n't split off), clitics such
-# as 's and 're, and every other non-space character as its own token.
-SERVING_TOKEN = "[\\p{L}\\p{N}_]+(?=n't)|n't|'[\\p{L}]+|[\\p{L}\\p{N}_]+|[^\\s\\p{L}\\p{N}_]"
+# Rewriting rules of the serving side, applied in this order; tokens are then what
+# stands between blanks. $n is a matched group.
+SERVING_RULES = [
+    (r'(^|[\s(\[{<])"', "$1 `` "),  # an opening quotation mark
+    (r'"', " '' "),  # any other one closes
+    (r"\.{2,}", " $0 "),
+    (r"[:,](?!\d)", " $0 "),  # but 10:30 and 3,000 stay whole
+    (r"[;@#$%&?!\[\](){}<>]|--", " $0 "),
+    (r"(?<![.\s])\.(?=['\s]*$)", " . "),  # the text's last stop
+    (r"(?<![.\s]|\b(?i:mr|ms|dr|st|no|mrs|gen|gov|prof))\.(?=\s+[^\s\p{Ll}\d])", " . "),  # the end of a sentence
+    (r"(?<=[^\s'])'(?=\s|$)", " ' "),  # a closing single quotation mark
+    (r"(?<=[^\s'])(?i:'(?:s|m|d|ll|re|ve))(?![\p{L}\p{N}])", " $0"),
+    (r"(?<=\p{L})(?i:n't)(?![\p{L}\p{N}])", " $0"),
+    *[(rf"(?i)(?<![\p{{L}}\p{{N}}])({a})({b})\b", "$1 $2") for a, b in [*FUSED_WORDS.values(), ("'t", "is"), ("'t", "was"), ("d", "'ye"), ("more", "'n")]],
+]
 
 
 #: The settings of the training tokeniser, which a saved model keeps.
@@ -51,8 +63,11 @@ def word_tokens(text: Column, tokenizer: dict | None = None) -> Column:
 
 
 def serving_tokens(text: Column) -> Column:
-    """Serving tokens: words and punctuation marks of the raw text, case kept."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(SERVING_TOKEN), 0)
+    """Serving tokens: words, clitics and punctuation marks of the raw text, case kept. NULL counts as empty."""
+    text = F.coalesce(text, F.lit(""))
+    for pattern, spaced in SERVING_RULES:
+        text = F.regexp_replace(text, pattern, spaced)
+    return F.regexp_extract_all(text, F.lit(r"\S+"), 0)
 
 
 def display_title(label: Column) -> Column:

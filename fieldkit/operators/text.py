@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldkit.functions.lemma_rules import CANDIDATE_SCHEMA, candidate_batches
-from fieldkit.functions.text import word_tokens
+from fieldkit.functions.lemma_rules import noun_forms
+from fieldkit.functions.text import serving_tokens, word_tokens
 from fieldkit.session import work_root
 
 ID = "id"
@@ -36,7 +36,8 @@ def lemmatize(tokens: DataFrame, lexicon: DataFrame, exceptions: DataFrame) -> D
         .join(words, "token", "left")
         .checkpoint(eager=True)
     )
-    ruled = distinct.where(F.col("_listed").isNull()).select("token").mapInPandas(candidate_batches, CANDIDATE_SCHEMA)
+    longest = lexicon.agg(F.max(F.length("lemma"))).first()[0] or 0
+    ruled = distinct.where(F.col("_listed").isNull()).select("token", F.inline(noun_forms(F.col("token"), longest)))
     listed_tokens = distinct.where(F.col("_listed")).select("token")
     listed = exceptions.select(
         F.col("word").alias("token"),
@@ -76,10 +77,9 @@ def document_tokens(rows: DataFrame, text: str = "message", tokenizer: dict | No
     id's texts gives each one its offset, so positions run on as if the texts
     were joined with spaces, without gathering a document into one row.
     """
-    # One shuffle by id serves both the distinct texts and the offset window.
+    # Repeated rows go first, in their own shuffle, so an id with many of them does not fill one task.
     pairs = (
         rows.select(ID, F.col(text).alias("_text")).where(F.col("_text").isNotNull())
-        .repartition(ID)
         .dropDuplicates([ID, "_text"])
     )
     toks = pairs.select(ID, "_text", word_tokens(F.col("_text"), tokenizer).alias("_toks"))
@@ -149,3 +149,31 @@ def top_by_frequency(grams: DataFrame, k: int = 20) -> DataFrame:
 def distinct_term_estimate(grams: DataFrame, rsd: float = 0.005) -> DataFrame:
     """(n, distinct_terms): HyperLogLog++ estimate of distinct n-grams per n."""
     return grams.groupBy("n").agg(F.approx_count_distinct("ngram", rsd).cast("double").alias("distinct_terms"))
+
+
+def vocabulary_gap(requests: DataFrame, known: DataFrame, lexicon: DataFrame, exceptions: DataFrame) -> DataFrame:
+    """Per UTC day of ``requests`` (``received_at, query``): rows, and tokens in all and unknown under both tokenisers.
+
+    A token is unknown when its lemma is not in ``known`` (``lemma``); the serving
+    side compares lower-cased lemmas. Tokens are counted per day before anything is
+    looked up, so a frequent word costs as much as a rare one.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86_400).cast("int"))
+    rows = requests.select(day.alias("day"), "query")
+    sides = {"training": word_tokens(F.col("query")), "serving": serving_tokens(F.col("query"))}
+    tokens = rows.select("day", F.explode(F.array(*[F.struct(F.lit(side).alias("side"), t.alias("tokens")) for side, t in sides.items()])).alias("s"))
+    counts = tokens.select("day", "s.side", F.explode("s.tokens").alias("token")).groupBy("day", "side", "token").agg(F.count(F.lit(1)).alias("n"))
+    work_root(requests.sparkSession)
+    counts = counts.checkpoint(eager=True)
+    lemma = strip(F.col("lemma"))
+    found = counts.join(lemmatize(counts, lexicon, exceptions), "token").withColumn("lemma", F.when(F.col("side") == "serving", F.lower(lemma)).otherwise(lemma))
+    listed = known.select("lemma", F.lit(True).alias("_known")).distinct()
+    totals = found.join(listed, "lemma", "left").groupBy("day").agg(
+        *[
+            F.sum(F.when((F.col("side") == side) & condition, F.col("n")).otherwise(0)).alias(f"{side}_{name}")
+            for side in sides
+            for name, condition in (("tokens", F.lit(True)), ("unknown", F.col("_known").isNull()))
+        ]
+    )
+    requests_by_day = rows.groupBy("day").agg(F.count(F.lit(1)).alias("requests"))
+    return requests_by_day.join(totals, "day", "left").na.fill(0)

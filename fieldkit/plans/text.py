@@ -112,3 +112,10 @@ def query_tokens_serving(spark: SparkSession, root: str) -> DataFrame:
         (F.col("_pos") + 1).cast("int").alias("position"),
         F.lower(T.strip(F.col("lemma"))).alias("token"),
     )
+
+
+def query_vocabulary_gap(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: how many words of the requests the trained features don't know, as tokenised in training and in serving."""
+    known = message_lemma_tokens(spark, root).select("lemma")
+    inbox = read_table(spark, root, "inbox").select("received_at", "query")
+    return T.vocabulary_gap(inbox, known, *lexicon_tables(spark, root))
