@@ -9,6 +9,7 @@ small aggregate and brings back only the header (one name per label).
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -220,3 +221,27 @@ def label_cooccurrence(clean: DataFrame, names: list[str]) -> DataFrame:
         F.element_at(labels, F.col("b") + 1).alias("label_b"),
         F.col("messages").cast("long").alias("messages"),
     )
+
+
+def frequent_label_sets(rows: DataFrame, names: list[str], per_mille: int = 5) -> DataFrame:
+    """Sets of two or more labels that at least ``per_mille`` in a thousand ``rows`` carry, of any size.
+
+    ``lift`` compares a set's share with what its labels' own shares would give by
+    chance. Found by FP-growth, which never forms sets whose parts are rare.
+    """
+    carried = F.array_compact(F.transform(names_array(names), lambda name, i: F.when(F.col("values")[i] == 1, name)))
+    items = rows.select(carried.alias("items")).persist()
+    n = items.count()
+    if n == 0:
+        return rows.sparkSession.createDataFrame([], "labels string, size int, rows long, share double, lift double")
+    # A little under the limit, which is then applied in whole numbers.
+    least = max(0.0, (n * per_mille / 1000 - 0.5) / n)
+    sets = FPGrowth(itemsCol="items", minSupport=least).fit(items).freqItemsets.where(F.col("freq") * 1000 >= n * per_mille).checkpoint(eager=True)
+    items.unpersist()
+    share = {r["items"][0]: r["freq"] / n for r in sets.where(F.size("items") == 1).collect()}
+    single = F.create_map(*[F.lit(v) for pair in share.items() for v in pair]) if share else F.create_map().cast("map<string,double>")
+    chance = F.aggregate("items", F.lit(1.0), lambda product, label: product * F.try_element_at(single, label))
+    return sets.where(F.size("items") > 1).select(
+        F.array_join(F.array_sort("items"), ";").alias("labels"), F.size("items").alias("size"), F.col("freq").alias("rows"),
+        (F.col("freq") / n).alias("share"), (F.col("freq") / n / chance).alias("lift"),
+    )

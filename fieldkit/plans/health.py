@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from fieldkit.operators import cohort as C
 from fieldkit.operators import measures as M
+from fieldkit.operators.phases import turning_points
+from fieldkit.operators.spread import nearest_affected
 from fieldkit.sources.schemas import CENSUS, CITIES, DAILY
 from fieldkit.sources.tables import cached_scan, read_input, read_table, table_overwrite
 from fieldkit.session import work_root
@@ -64,6 +66,16 @@ def county_case_doubling_time(spark: SparkSession, root: str) -> DataFrame:
     return C.doubling_times(_aligned(spark, root))
 
 
+def county_turning_points(spark: SparkSession, root: str) -> DataFrame:
+    """The phases of each county's outbreak and the daily growth in each."""
+    return turning_points(_aligned(spark, root))
+
+
+def nearest_affected_place(spark: SparkSession, root: str) -> DataFrame:
+    """For every listed place, the nearest one whose county had its first case earlier."""
+    return nearest_affected(read_table(spark, root, "cities"), county_first_case_dates(spark, root))
+
+
 def state_weekly_new_cases(spark: SparkSession, root: str) -> DataFrame:
     state = F.col("province_state_name").alias("state")
     return C.weekly_new_counts(C.valid_rows(read_table(spark, root, "daily"), "United States", state))

@@ -106,6 +106,11 @@ def label_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
     return L.label_cooccurrence(clean, names)
 
 
+def frequent_label_sets(spark: SparkSession, root: str) -> DataFrame:
+    """Combinations of labels that at least 0.5% of the training rows carry, and how far that exceeds chance."""
+    return L.frequent_label_sets(*training_rows(spark, root))
+
+
 def label_prevalence(spark: SparkSession, root: str) -> DataFrame:
     rows, kept = training_rows(spark, root)
     return L.label_prevalence(rows, kept)
