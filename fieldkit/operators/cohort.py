@@ -248,3 +248,27 @@ def weekly_new_counts(valid: DataFrame) -> DataFrame:
     return weeks.groupBy("state", "week_start").agg(
         F.count(F.lit(1)).alias("counties"), F.sum("c").alias("new_cases"), F.sum("d").alias("new_deaths")
     )
+
+
+def case_forecast(aligned: DataFrame, issued: dt.date, days: int = 14, span: int = 14) -> DataFrame:
+    """Expected cumulative cases of each county for the ``days`` after ``issued``, beside those then reported.
+
+    The daily increase of the last ``span`` days goes on. Rows after ``issued`` never
+    enter the forecast.
+    """
+    curve = aligned.where((F.col("days_since") >= 0) & F.col("cases").isNotNull()).select(COUNTY, DATE, "cases")
+    known = curve.where(F.col(DATE) <= F.lit(issued))
+    latest = F.max_by("cases", DATE)
+    # Counts before the span, else the first one within it, tell where the increase began.
+    early = F.col(DATE) <= F.lit(issued - dt.timedelta(span))
+    start = F.coalesce(F.max(F.when(early, F.struct(DATE, "cases"))), F.min(F.struct(DATE, "cases")))
+    state = known.groupBy(COUNTY).agg(latest.alias("last"), F.max(DATE).alias("last_date"), start.alias("start"))
+    passed = F.greatest(F.datediff("last_date", F.col("start")[DATE]), F.lit(1))
+    daily = F.greatest((F.col("last") - F.col("start.cases")) / passed, F.lit(0.0))
+    ahead = F.explode(F.sequence(F.lit(1), F.lit(days))).alias("ahead")
+    # Days between the last report and the issue date have passed too.
+    steps = F.col("ahead") + F.datediff(F.lit(issued), "last_date")
+    expected = state.select(COUNTY, "last", "last_date", daily.alias("daily"), ahead).select(
+        COUNTY, F.date_add(F.lit(issued), F.col("ahead")).alias(DATE), (F.greatest("last", F.lit(0)) + F.col("daily") * steps).alias("expected_cases")
+    )
+    return expected.join(curve, [COUNTY, DATE], "left").select(COUNTY, DATE, "expected_cases", "cases")

@@ -245,3 +245,24 @@ def frequent_label_sets(rows: DataFrame, names: list[str], per_mille: int = 5) -
         F.array_join(F.array_sort("items"), ";").alias("labels"), F.size("items").alias("size"), F.col("freq").alias("rows"),
         (F.col("freq") / n).alias("share"), (F.col("freq") / n / chance).alias("lift"),
     )
+
+
+def label_keywords(rows: DataFrame, names: list[str], lemmas: DataFrame, most: int = 10) -> DataFrame:
+    """The ``most`` lemmas that mark each label best, by the chi-square of a message having both.
+
+    ``rows`` (``id, values``) and ``lemmas`` (``id, lemma``) are taken per distinct
+    id. Only lemmas that are commoner with the label than overall count; ties go to
+    the lemma that comes first.
+    """
+    labels = rows.select(ID, F.posexplode("values").alias("at", "value")).where("value = 1").select(ID, "at").distinct()
+    n = rows.select(ID).distinct().count()
+    words = lemmas.select(ID, "lemma").distinct().checkpoint(eager=True)
+    p, q = labels.groupBy("at").agg(F.count(F.lit(1)).alias("p")), words.groupBy("lemma").agg(F.count(F.lit(1)).alias("q"))
+    both = labels.join(words, ID).groupBy("at", "lemma").agg(F.count(F.lit(1)).alias("messages")).checkpoint(eager=True)
+    a, p_, q_ = (F.col(c).cast("double") for c in ("messages", "p", "q"))
+    excess = a * n - p_ * q_
+    scored = both.join(p, "at").join(q, "lemma").where(excess > 0).withColumn("chi2", n * excess * excess / (p_ * q_ * (n - p_) * (n - q_)))
+    best = Window.partitionBy("at").orderBy(F.col("chi2").desc(), "lemma")
+    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most).select(
+        F.element_at(names_array(names), F.col("at") + 1).alias("label"), "rank", "lemma", "messages", (a / p_).alias("share"), "chi2"
+    )

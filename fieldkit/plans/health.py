@@ -66,6 +66,11 @@ def county_case_doubling_time(spark: SparkSession, root: str) -> DataFrame:
     return C.doubling_times(_aligned(spark, root))
 
 
+def county_case_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Cumulative cases expected in every county in the two weeks after the snapshot day, and those reported."""
+    return C.case_forecast(_aligned(spark, root), SNAPSHOT_DAY)
+
+
 def county_turning_points(spark: SparkSession, root: str) -> DataFrame:
     """The phases of each county's outbreak and the daily growth in each."""
     return turning_points(_aligned(spark, root))

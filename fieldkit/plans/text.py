@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldkit.functions.text import serving_tokens
+from fieldkit.operators import labels
 from fieldkit.operators import text as T
 from fieldkit.operators.indexing import ordered_index
-from fieldkit.plans.triage import usable_documents
+from fieldkit.plans.triage import training_rows, usable_documents
 from fieldkit.session import work_root
 from fieldkit.sources.tables import read_table
 
@@ -98,6 +99,12 @@ def vocabulary_size_estimate(spark: SparkSession, root: str) -> DataFrame:
     return T.distinct_term_estimate(_grams(spark, root))
 
 
+def label_keywords(spark: SparkSession, root: str) -> DataFrame:
+    """The ten words that mark each label most."""
+    rows, names = training_rows(spark, root)
+    return labels.label_keywords(rows, names, _lemmas(spark, root, rows.select("id", "message")))
+
+
 def query_tokens_serving(spark: SparkSession, root: str) -> DataFrame:
     """Serving-side tokens of every inbox query: words and punctuation, lemmatised, lower-cased."""
     inbox = read_table(spark, root, "inbox")
