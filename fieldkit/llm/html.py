@@ -9,6 +9,7 @@ with all that stands around it except menus: elements that are mostly links.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -22,15 +23,20 @@ BLOCKS = frozenset(
 )
 #: Elements that never hold main text.
 OUTSIDE = frozenset(
-    "aside button canvas datalist dialog footer form head header iframe input menu nav noscript object script search select "
+    "aside button canvas datalist dialog footer head iframe input label menu nav noscript object script search select "
     "style svg template textarea title".split()
 )
 OUTSIDE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split())
-#: Words in a class or id that mark menus, adverts, notices, comments and the like.
+#: Words in a class or id that mark menus, adverts, comments and the like.
 OUTSIDE_NAMES = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
-    "gdpr header masthead menu modal nav navbar navigation newsletter notice popup promo promoted promotion related respond "
-    "share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split()
+    "ad ads advert advertisement adverts breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer gdpr "
+    "masthead menu modal nav navbar newsletter popup promo sidebar signup sponsor sponsored subscribe subscription toolbar".split()
+)
+#: Words that do so only alone or beside words of the first or the last list: "related-posts", but not "related-work".
+UNSURE_NAMES = frozenset("banner header navigation notice promoted related respond share sharing social widget".split())
+PLAIN_NAMES = frozenset(
+    "area articles bar block box buttons container content icons inner items left links list main media page post posts right row section "
+    "site stories top wrap wrapper".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: An opening tag of the first kind ends an open element of the second kind.
@@ -61,11 +67,17 @@ class PageTree(HTMLParser):
         self.blocks: list[tuple[int, str, bool]] = []
         self.words: list[str] = []
         self.linked = 0
+        # Open elements by name, and the characters of prose in each outermost form.
+        self.count: Counter[str] = Counter()
+        self.forms: list[int] = []
+        self.prose: dict[int, int] = {}
 
     def finish_block(self) -> None:
         text = " ".join("".join(self.words).split())
         if text:
             self.blocks.append((self.open[-1], text, self.linked > MENU_LINKS * len(text)))
+            if self.forms and (self.count["p"] or self.in_article()):
+                self.prose[self.forms[0]] += len(text)
         self.words, self.linked = [], 0
 
     def handle_starttag(self, tag, attrs):
@@ -82,14 +94,24 @@ class PageTree(HTMLParser):
         self.text_chars.append(0)
         self.link_chars.append(0)
         self.open.append(len(self.tags) - 1)
-        self.skipped.append(tag in OUTSIDE or bool(attrs) and tag not in ("body", "html", "article", "main") and self.is_outside(attrs))
+        outside = tag in OUTSIDE or tag == "header" and not self.in_article()
+        self.skipped.append(outside or bool(attrs) and tag not in ("body", "html", "article", "main") and self.is_outside(attrs))
+        self.count[tag] += 1
+        if tag == "form":
+            self.forms.append(len(self.tags) - 1)
+            self.prose[len(self.tags) - 1] = 0
         self.outside += self.skipped[-1]
         self.links += tag == "a"
 
+    def in_article(self) -> bool:
+        return bool(self.count["article"] or self.count["main"])
+
     def handle_endtag(self, tag):
         self.end(tag)
 
     def end(self, tag: str, within: frozenset[str] = frozenset()) -> None:
+        if not self.count[tag]:
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             name = self.tags[self.open[depth]]
             if name == tag:
@@ -109,6 +131,9 @@ class PageTree(HTMLParser):
         parent = self.parents[node]
         self.outside -= self.skipped.pop()
         self.links -= self.tags[node] == "a"
+        self.count[self.tags[node]] -= 1
+        if self.tags[node] == "form":
+            self.forms.pop()
         if parent >= 0:
             self.text_chars[parent] += self.text_chars[node]
             self.link_chars[parent] += self.link_chars[node]
@@ -125,8 +150,10 @@ class PageTree(HTMLParser):
     @staticmethod
     def is_outside(attrs) -> bool:
         for name, value in attrs:
-            if value and name in ("class", "id") and not OUTSIDE_NAMES.isdisjoint(NAME.findall(value.lower())):
-                return True
+            if value and name in ("class", "id"):
+                for words in map(NAME.findall, value.lower().split()):
+                    if not OUTSIDE_NAMES.isdisjoint(words) or not UNSURE_NAMES.isdisjoint(words) and UNSURE_NAMES.union(PLAIN_NAMES).issuperset(words):
+                        return True
             if name == "hidden" or name == "aria-hidden" and value == "true" or name == "role" and value in OUTSIDE_ROLES:
                 return True
         return False
@@ -134,6 +161,11 @@ class PageTree(HTMLParser):
     def main_blocks(self) -> list[str]:
         self.finish_block()
         self.close_down_to(0)
+        # A form goes, unless it wraps most of the page and holds its prose.
+        gone = [False]
+        for node, parent in enumerate(self.parents[1:], 1):
+            gone.append(gone[parent] or 2 * self.prose.get(node, self.text_chars[0]) <= self.text_chars[0])
+        self.blocks = [block for block in self.blocks if not gone[block[0]]]
         points: dict[int, float] = {}
         for node, text, _ in self.blocks:
             worth = 1 + text.count(",") + len(text) / 100

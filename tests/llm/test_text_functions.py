@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -119,6 +120,26 @@ def test_text_around_the_best_container_is_kept_without_menus():
     assert html.main_text(page).split("\n") == ["Headline", "Lead", "Loose text", *long, "Note", "Short", "See here for sources"]
 
 
+def test_articles_in_forms_and_their_headers_are_kept():
+    prose = "A long paragraph, with commas, that goes on and on."
+    page = (
+        "<body><header>Site name</header><form id=f><nav>menu</nav><article><header class=article-header><h1>Headline</h1></header>"
+        f"<p>{prose}</p><div class='related-work'><p>Related work, too.</p></div><div class='related-posts'>More posts</div>"
+        "<form>Your email<input></form></article><label>Name</label><button>Send</button></form></body>"
+    )
+    assert html.main_text(page).split("\n")[:3] == ["Headline", prose, "Related work, too."]
+    assert "More posts" not in html.main_text(page) and "Site name" not in html.main_text(page)
+    assert html.main_text(f"<div><p>{prose}</p></div><form><p>Sign up, now</p></form>") == prose
+    assert html.main_text("<form>User name <input> Password <input></form>") == ""
+
+
+def test_long_pages_take_time_in_proportion():
+    start = time.process_time()
+    for page in ("<b>x" * 250_000, "<b>" * 100_000 + "</i>" * 100_000 + "<p>x" * 50_000, "<form><p>x" * 50_000):
+        assert html.main_text(page)
+    assert time.process_time() - start < 30
+
+
 @pytest.mark.parametrize("page", [None, "", "<p>", "<!-- only -->", "<nav>menu</nav>"])
 def test_pages_without_text_are_empty(page):
     assert html.main_text(page) == ""
