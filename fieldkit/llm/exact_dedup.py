@@ -140,7 +140,9 @@ def without_exact_copies(docs: DataFrame) -> DataFrame:
 
     Rows repeated with the same id and text are reduced to one of them.
     """
-    verdicts = stored(deduplicate(docs).groupBy("doc_id", "digest", "kept").agg(F.count(F.lit(1)).alias("rows")), "verdicts")
+    # Stored before they are grouped, so that the join can split a text that very many rows share.
+    joined = stored(deduplicate(docs).select("doc_id", "digest", "kept"), "verdict-rows")
+    verdicts = stored(joined.groupBy("doc_id", "digest", "kept").agg(F.count(F.lit(1)).alias("rows")), "verdicts")
     named = F.struct("doc_id", "digest").alias("named")
     gone, repeated = verdicts.where("not kept").select(named), verdicts.where("kept and rows > 1").select(named)
     key = F.struct("doc_id", sha256_hex(ascii_lower(F.col("text"))).alias("digest"))

@@ -12,8 +12,10 @@ classifier of the string's features is trained on the resulting probabilities.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -110,6 +112,26 @@ def code_of(value: str, word: str, sign: bool, quote: bool) -> int:
     return code
 
 
+class Spans:
+    """Spans that may overlap, for questions that cost the same however many there are."""
+
+    def __init__(self, spans: Iterable[tuple[int, int]]):
+        ordered = sorted(spans)
+        self.starts = [start for start, _ in ordered]
+        #: The furthest end among all spans up to each one.
+        self.ends = list(accumulate((end for _, end in ordered), max))
+
+    def cover(self, start: int, end: int) -> bool:
+        """Whether one of the spans holds all of ``start`` to ``end``."""
+        at = bisect_right(self.starts, start)
+        return at > 0 and self.ends[at - 1] >= end
+
+    def meet(self, start: int, end: int) -> bool:
+        """Whether one of the spans shares a character with ``start`` to ``end``."""
+        at = bisect_left(self.starts, end)
+        return at > 0 and self.ends[at - 1] > start
+
+
 def candidates(text: str, taken: list[tuple[str, int, int]]) -> list[tuple[int, int, int]]:
     """Strings that may be secrets as ``start, end, code``; the code packs votes and features.
 
@@ -117,15 +139,16 @@ def candidates(text: str, taken: list[tuple[str, int, int]]) -> list[tuple[int,
     strings outside both. A value with blanks may be a sentence, so long strings in it count too.
     """
     rows, closed = [], [(lo, hi) for _, lo, hi in taken]
+    fixed = Spans(closed)
     for start, end, word, quote in announced_values(text):
-        if not any(lo <= start and end <= hi for _, lo, hi in taken):
+        if not fixed.cover(start, end):
             rows.append((start, end, code_of(text[start:end], word, True, bool(quote))))
             if len(text[start:end].split()) == 1:
                 closed.append((start, end))
-    known = {(start, end) for start, end, _ in rows}
+    known, outside = {(start, end) for start, end, _ in rows}, Spans(closed)
     for match in STRING.finditer(text):
         start, end = match.span()
-        if (start, end) in known or any(start < hi and lo < end for lo, hi in closed):
+        if (start, end) in known or outside.meet(start, end):
             continue
         context = BEFORE.search(text, max(0, start - 30), start)
         word, sign, quote = context.groups() if context else ("", "", "")

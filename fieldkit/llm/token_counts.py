@@ -107,24 +107,32 @@ class TokenRollup:
         rows = files.select(F.input_file_name().alias("name"), "value").collect()
         return {row["name"].rpartition("/")[2]: json.loads(row["value"]) for row in rows}
 
-    def totals(self) -> DataFrame:
-        """Current totals; groups whose documents were all removed are left out."""
+    def _sum(self, commits: dict[str, dict]) -> tuple[DataFrame, set[str]]:
+        """Totals of what was merged before and of ``commits``, and the ids of all batches in them."""
         merged = self._contents("merged")
         newest = merged[max(merged, key=int)] if merged else {"folder": None, "batches": []}
         covered = set(newest["batches"])
-        folders = [c["folder"] for batch, c in self._contents("commits").items() if batch not in covered]
+        folders = [c["folder"] for batch, c in commits.items() if batch not in covered]
         paths = [f"{self.path}/{f}" for f in [newest["folder"], *folders] if f]
         if not paths:
-            return self.spark.createDataFrame([], SCHEMA)
+            return self.spark.createDataFrame([], SCHEMA), covered
         differences = self.spark.read.schema(SCHEMA).parquet(*paths)
-        return differences.groupBy(*GROUP).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens")).where("documents != 0 or tokens != 0")
+        sums = differences.groupBy(*GROUP).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
+        return sums.where("documents != 0 or tokens != 0"), covered | set(commits)
+
+    def totals(self) -> DataFrame:
+        """Current totals; groups whose documents were all removed are left out."""
+        return self._sum(self._contents("commits"))[0]
 
     def merge(self) -> None:
-        """Sum what is committed into one folder, so reading totals stays cheap after many batches."""
-        batches = sorted(self._contents("commits"))
+        """Sum what is committed into one folder, so reading totals stays cheap after many batches.
+
+        Batches committed meanwhile are not in the sum and stay listed on their own.
+        """
+        sums, batches = self._sum(self._contents("commits"))
         folder = f"differences/merged-{uuid.uuid4().hex}"
-        self.totals().coalesce(1).write.parquet(f"{self.path}/{folder}")
-        self._create(f"{self.path}/merged/{len(self._contents('merged'))}", {"folder": folder, "batches": batches})
+        sums.coalesce(1).write.parquet(f"{self.path}/{folder}")
+        self._create(f"{self.path}/merged/{len(self._contents('merged'))}", {"folder": folder, "batches": sorted(batches)})
 
 
 def corpus_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:

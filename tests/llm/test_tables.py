@@ -85,7 +85,7 @@ def test_components_follow_long_paths(spark):
     assert found == {**dict.fromkeys(range(30), 0), **dict.fromkeys((100, 101, 102), 100)}
 
 
-def test_token_totals_follow_changes_and_ignore_replays(spark):
+def test_token_totals_follow_changes_and_ignore_replays(spark, monkeypatch):
     schema = "source string, lang string, tokenizer_version string, change string, n_tokens long, previous_tokens long"
     rollup = token_counts.TokenRollup(spark, scratch_path(spark, "totals"))
     assert rollup.totals().collect() == []
@@ -101,6 +101,19 @@ def test_token_totals_follow_changes_and_ignore_replays(spark):
         rollup.merge()
     commit(2, ("en", "insert", 1, None))
     assert [tuple(r) for r in rollup.totals().collect()] == [("s", "en", "v1", 3, 14)]
+    # A batch that comes while others are merged counts once, before and after the next merge.
+    summed = rollup._sum
+
+    def late(commits):
+        commit(9, ("en", "insert", 100, None))
+        return summed(commits)
+
+    monkeypatch.setattr(rollup, "_sum", late)
+    rollup.merge()
+    monkeypatch.undo()
+    for _ in range(2):
+        assert [tuple(r) for r in rollup.totals().collect()] == [("s", "en", "v1", 4, 114)]
+        rollup.merge()
     with pytest.raises(Exception, match="unknown change"):
         commit(3, ("en", "replace", 1, None))
 

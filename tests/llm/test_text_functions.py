@@ -61,6 +61,25 @@ def test_repeated_words_cover_every_window_found_twice():
         assert quality.repeated_words(text.split()) == plain(text.split())
 
 
+def test_spans_answer_like_a_plain_search():
+    chosen = random.Random(5)
+    taken = [(start, start + chosen.randint(1, 9)) for start in chosen.choices(range(60), k=12)]
+    for spans in ([], taken):
+        index = pii.Spans(spans)
+        for start in range(70):
+            for end in range(start + 1, 72):
+                assert index.cover(start, end) == any(lo <= start and end <= hi for lo, hi in spans)
+                assert index.meet(start, end) == any(start < hi and lo < end for lo, hi in spans)
+
+
+def test_long_texts_with_many_candidates_take_time_in_proportion():
+    # Made-up addresses and keys, about 1 MB of them.
+    text = "ann@example.com key=0123456789abcdef01 " * 25_000
+    start = time.process_time()
+    assert len(pii.candidates(text, pii.fixed_spans(text))) == 25_000
+    assert time.process_time() - start < 20
+
+
 def test_text_statistics_count_lines_and_symbols():
     n_words, chars, symbols, repeated, _, keys, words = quality.text_statistics("A b\n\nA b\n a  B \n#1 | 2\n")
     assert (n_words, chars, symbols, repeated) == (9, 10, 2, 1)
