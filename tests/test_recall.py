@@ -28,7 +28,7 @@ def trained(spark):
         text = " ".join(chosen.choices(["road", "people", "house", "here", "we"], k=9)) + (" waters" if wet else "") + ("!" * 9 if loud else "")
         rows.append((i, text, [int(wet), int(loud), 0]))
     training = spark.createDataFrame(rows, "id long, message string, values array<int>")
-    model = recall.train(training, ["wet", "loud", "never"], *words(spark, ["water"]), recall.RecallParams(folds=2, iterations=30))
+    model = recall.train(training, ["wet", "loud", "never"], *words(spark, ["water"]), recall.RecallParams(folds=2, iterations=30, regularisation=1e-3))
     return model, training
 
 
