@@ -1,10 +1,11 @@
 """Byte-level BPE encoding and decoding with merges folded by Spark.
 
-Texts are split into words by the vocabulary's pattern, and the documents of a
-task are written as numbers into the list of their distinct words. Spark then
-encodes each distinct word once: a higher-order fold over its bytes joins, step
-by step, the neighbouring pieces whose union has the lowest rank, looking ranks
-up in a literal map. Decoding joins the byte pieces of the ids.
+Texts are split into words by the vocabulary's pattern and written, block by
+block, as numbers into the list of the block's distinct words. Spark then encodes
+each distinct word of the corpus once: a higher-order fold over its bytes joins,
+step by step, the neighbouring pieces whose union has the lowest rank, looking
+ranks up in a literal map. A join brings the ids back to the blocks. Decoding
+joins the byte pieces of the ids.
 """
 
 from __future__ import annotations
@@ -14,11 +15,13 @@ import json
 import re
 from array import array
 from collections.abc import Iterator
+from contextlib import suppress
 from functools import lru_cache
 from pathlib import Path
 
 import pandas as pd
 import regex
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,8 +38,10 @@ SPREAD = 1_540_483_477
 #: Numbers from here on stand for words that are no token.
 FIRST_WORD = 1 << ID_BITS
 SPACES = re.compile(r"\s ")
+#: Letters with at most one mark behind them, which the split pattern takes apart just there.
+PLAIN = re.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f]+([,.;:!?]?)")
 #: Characters of text whose documents share one list of words.
-BLOCK_CHARS = 4_000_000
+BLOCK_CHARS = 16_000_000
 #: The fold takes a number of steps that grows with the square of a word's length.
 #: Longer words, which natural text hardly has, are merged by the vocabulary's library.
 FOLDED_BYTES = 64
@@ -98,84 +103,128 @@ def folded_ids(word: Column, shifts: Column, slots: Column) -> Column:
 
 
 class BlockWords:
-    """Documents written as numbers: token ids, and from :data:`FIRST_WORD` on the block's distinct other words."""
+    """Texts written as numbers: token ids, and from :data:`FIRST_WORD` on the block's distinct other words."""
 
-    def __init__(self, content: bytes, ranks: dict[bytes, int]):
-        self.encoding, self.ranks = byte_encoding(content), ranks
+    def __init__(self, encoding, direct: dict[str, bytes]):
+        self.encoding, self.direct = encoding, direct
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.words: dict[bytes, int] = {}
+        self.words: dict[str, bytes] = {}
+        #: Numbers of what follows a space, up to the next one.
         self.known: dict[str, bytes] = {}
 
+    def number(self, word: str) -> bytes:
+        """One word of the split pattern."""
+        found = self.direct.get(word) or self.words.get(word)
+        if found is None:
+            if len(word.encode()) > FOLDED_BYTES:
+                return array("I", self.encoding.encode_ordinary(word)).tobytes()
+            found = self.words[word] = (FIRST_WORD + len(self.words)).to_bytes(4, "little")
+        return found
+
     def numbers(self, text: str) -> bytes:
-        found = array("i")
-        for word in self.split(text):
-            spelled = word.encode()
-            rank = self.ranks.get(spelled)
-            if rank is not None:
-                found.append(rank)
-            elif len(spelled) > FOLDED_BYTES:
-                found.extend(self.encoding.encode_ordinary(word))
-            else:
-                found.append(FIRST_WORD + self.words.setdefault(spelled, len(self.words)))
-        return found.tobytes()
+        return b"".join(map(self.number, self.split(text)))
 
     def document(self, text: str) -> bytes:
         # The pattern always splits before a single space, so the parts between spaces are split once each.
         if SPACES.search(text):
             return self.numbers(text)
         first, *rest = text.split(" ")
-        parts, known = [first, *[" " + part for part in rest]], self.known
-        for part in set(parts).difference(known):
-            known[part] = self.numbers(part)
-        return b"".join([known[part] for part in parts])
+        known, number = self.known, self.number
+        for part in set(rest).difference(known):
+            plain = PLAIN.fullmatch(part)
+            if not plain:
+                known[part] = self.numbers(" " + part)
+            elif plain[1]:
+                known[part] = number(" " + part[:-1]) + number(plain[1])
+            else:
+                known[part] = number(" " + part)
+        return self.numbers(first) + b"".join(map(known.__getitem__, rest))
 
 
-def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """``doc_id, ids`` per row of ``docs`` (``doc_id, text``; null text is empty), stored.
+def numbered_texts(texts: DataFrame, content: bytes) -> DataFrame:
+    """Texts as numbers, and the words that the numbers of a block stand for, stored.
 
-    ``ids`` holds little-endian unsigned 32-bit token ids, as the vocabulary's own
-    library gives them without special tokens. The documents of a block and its list
-    of words travel as one row, so nothing is shuffled.
+    Rows are ``block, doc_id, numbers`` per text and ``block, words`` per block.
     """
-    content, ranks = Path(ranks_path).read_bytes(), read_ranks(ranks_path)
-    if max(ranks.values()) >= (1 << ID_BITS) - 1:
-        raise ValueError("token ids must be below 65535")
-    shifts, slots = merge_map(ranks)
 
     def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ranks = {piece: rank for rank, piece in byte_pieces(content).items()}
-        single = [ranks[bytes([b])] for b in range(256)]
-        block, ids, texts, size = BlockWords(content, ranks), [], [], 0
+        encoding = byte_encoding(content)
+        direct = {}
+        for rank, piece in byte_pieces(content).items():
+            with suppress(UnicodeDecodeError):
+                direct[piece.decode()] = rank.to_bytes(4, "little")
+        at, size, block = TaskContext.get().partitionId() << 32, 0, BlockWords(encoding, direct)
+
+        def words() -> pd.DataFrame:
+            return pd.DataFrame({"block": [at], "doc_id": [None], "numbers": [None], "words": [list(block.words)]})
+
+        for batch in batches:
+            made = [block.document(text) for text in batch["text"]]
+            yield pd.DataFrame({"block": at, "doc_id": batch["doc_id"], "numbers": made, "words": None})
+            size += int(batch["text"].str.len().sum())
+            if size >= BLOCK_CHARS:
+                yield words()
+                at, size, block = at + 1, 0, BlockWords(encoding, direct)
+        yield words()
+
+    return stored(texts.mapInPandas(number, "block long, doc_id string, numbers binary, words array<string>"), "numbered-texts")
 
-        def row() -> pd.DataFrame:
-            words = [[single[b] for b in word] for word in block.words]
-            return pd.DataFrame({"doc_ids": [ids], "texts": [texts], "words": [words]})
 
+def folded_words(words: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """``word, ids`` of each distinct ``word``, stored."""
+    shifts, slots = merge_map(ranks)
+    single = literal([ranks[bytes([b])] for b in range(256)])
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc_id, text in batch.itertuples(index=False):
-                ids.append(doc_id)
-                texts.append(block.document(text))
-                size += len(text)
-                if size >= BLOCK_CHARS:
-                    yield row()
-                    block, ids, texts, size = BlockWords(content, ranks), [], [], 0
-        if ids:
-            yield row()
+            yield batch.assign(ids=[ids.astype("<u4").tobytes() for ids in batch["ids"]])
+
+    letters = F.split(F.decode(F.encode("word", "UTF-8"), "ISO-8859-1"), "")
+    pieces = F.transform(letters, lambda letter: F.get(single, F.ascii(letter)))
+    # Folding takes long for few bytes: a fixed number of partitions keeps adaptive execution from merging them.
+    partitions = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = words.repartition(partitions, "word").distinct().select("word", pieces.alias("pieces"))
+    ids = folded_ids(F.col("pieces"), literal(shifts), literal(slots)).cast("array<int>")
+    return stored(distinct.select("word", ids.alias("ids")).mapInPandas(pack, "word string, ids binary"), "folded-words")
+
+
+def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
+    """``doc_id, ids`` per row of ``docs`` (``doc_id, text``; null text is empty).
+
+    ``ids`` holds little-endian unsigned 32-bit token ids, as the vocabulary's own
+    library gives them without special tokens. Each distinct word of the corpus is
+    folded once and goes back to the blocks of texts that use it. An empty table
+    gives no rows.
+    """
+    content, ranks = Path(ranks_path).read_bytes(), read_ranks(ranks_path)
+    if max(ranks.values()) >= (1 << ID_BITS) - 1:
+        raise ValueError("token ids must be below 65535")
+    numbered = numbered_texts(texts_of(docs.withColumn("doc_id", F.col("doc_id").cast("string"))), content)
+    places = numbered.where("words is not null").select("block", F.posexplode("words").alias("at", "word"))
+    folded = folded_words(places.select("word"), ranks)
+    found = places.join(folded, "word").groupBy("block").agg(F.sort_array(F.collect_list(F.struct("at", "ids"))).alias("words"))
+    tables = found.select("block", F.lit(None).cast("string").alias("doc_id"), F.lit(None).cast("binary").alias("numbers"), F.col("words.ids").alias("words"))
+    texts = numbered.where("numbers is not null").withColumn("words", F.lit(None).cast("array<binary>"))
 
     def assemble(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         direct = [i.to_bytes(4, "little") for i in range(FIRST_WORD)]
+        table, of = direct, None
         for batch in batches:
-            for doc_ids, texts, words in batch.itertuples(index=False):
-                table = direct + [array("I", word.tolist()).tobytes() for word in words]
-                for lo in range(0, len(texts), 500):
-                    made = [b"".join([table[n] for n in array("i", text)]) for text in texts[lo : lo + 500]]
-                    yield pd.DataFrame({"doc_id": doc_ids[lo : lo + 500], "ids": made}).astype({"doc_id": "string"})
-
-    texts = texts_of(docs).withColumn("doc_id", F.col("doc_id").cast("string"))
-    blocks = texts.mapInPandas(number, "doc_ids array<string>, texts array<binary>, words array<array<bigint>>")
-    merged = F.transform("words", lambda word: folded_ids(word, literal(shifts), literal(slots)).cast("array<int>"))
-    made = blocks.select("doc_ids", "texts", merged.alias("words")).mapInPandas(assemble, "doc_id string, ids binary")
-    return stored(made.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType).alias("doc_id"), "ids"), "token-ids")
+            ids, made = [], []
+            for block, doc_id, numbers, words in batch.itertuples(index=False):
+                if block != of:
+                    table, of = direct, block
+                if numbers is None:
+                    table = direct + list(words)
+                else:
+                    ids.append(doc_id)
+                    made.append(b"".join([table[n] for n in array("I", numbers)]))
+            yield pd.DataFrame({"doc_id": ids, "ids": made}).astype({"doc_id": "string"})
+
+    # The words of a block come before its texts.
+    rows = tables.unionByName(texts).repartition("block").sortWithinPartitions("block", F.col("numbers").isNotNull())
+    made = rows.mapInPandas(assemble, "doc_id string, ids binary")
+    return made.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType).alias("doc_id"), "ids")
 
 
 @lru_cache(maxsize=1)
@@ -201,7 +250,8 @@ def decimal(ids: Column) -> Column:
 
     @F.pandas_udf("string")
     def write(encoded: pd.Series) -> pd.Series:
-        return pd.Series([",".join(map(str, array("I", e))) for e in encoded], dtype=object)
+        written = [str(i) for i in range(FIRST_WORD)]
+        return pd.Series([",".join([written[i] for i in array("I", e)]) for e in encoded], dtype=object)
 
     return write(ids)
 
