@@ -9,22 +9,27 @@ crosses the border of a turn's text.
 from __future__ import annotations
 
 import hashlib
+import os
 import re
+from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from itertools import groupby
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldkit.llm.common import grouped_frames
-from fieldkit.llm.vocabulary import tokenizer_file
+from fieldkit.llm.vocabulary import SPLIT_PATTERN, byte_letters, tokenizer_file
 
 START, TEXT, END = "<|im_start|>", "<|im_text|>", "<|im_end|>"
 TURN = re.compile(f"{re.escape(START)}(.*?){re.escape(TEXT)}(.*?){re.escape(END)}", re.DOTALL)
 ESCAPED = re.compile(r"\\(.)", re.DOTALL)
+#: Conversations are handed to Spark in frames of about this many characters.
+FRAME_CHARS = 1_000_000
 
 
 def escape(text: str) -> str:
@@ -57,9 +62,9 @@ def loss_mask(offsets: np.ndarray, spans: np.ndarray) -> np.ndarray:
     return inside & (offsets[:, 1] > spans[np.minimum(nearest, len(spans) - 1), 0])
 
 
-@lru_cache(maxsize=1)
 def chat_tokenizer(definition: str):
     """The vocabulary with the control strings as tokens of their own; offsets keep white space."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer, processors
 
     tokenizer = Tokenizer.from_str(definition)
@@ -69,6 +74,52 @@ def chat_tokenizer(definition: str):
     return tokenizer
 
 
+class ChatEncoder:
+    """Token ids of formatted conversations and the characters they stand for.
+
+    The vocabulary is a byte-level one with the control strings as tokens of their
+    own. It encodes a text word by word, so each distinct word is encoded once and
+    remembered, up to ``max_words`` of them.
+    """
+
+    CONTROL = re.compile("(" + "|".join(map(re.escape, (START, TEXT, END))) + ")")
+
+    def __init__(self, definition: str, max_words: int = 150_000):
+        self.tokenizer = chat_tokenizer(definition)
+        self.merge, self.letters = self.tokenizer.model.tokenize, byte_letters()
+        self.split = regex.compile(SPLIT_PATTERN).findall
+        self.max_words = max_words
+        self.known: dict[str, bytes] = {}
+
+    def _word(self, word: str) -> bytes:
+        rows, at = array("i"), 0
+        if word.isascii() and word not in (START, TEXT, END):
+            # One letter of the vocabulary stands for one character here, and merging alone is quicker.
+            for token in self.merge(word.translate(self.letters)):
+                rows.extend((token.id, at, at + len(token.value)))
+                at += len(token.value)
+        else:
+            found = self.tokenizer.encode(word, add_special_tokens=False)
+            for number, span in zip(found.ids, found.offsets, strict=True):
+                rows.extend((number, *span))
+        return rows.tobytes()
+
+    def encode(self, formatted: str) -> np.ndarray:
+        """Rows of id, first character and end."""
+        words: list[str] = []
+        for at, part in enumerate(self.CONTROL.split(formatted)):
+            words += [part] if at % 2 else self.split(part)
+        if len(self.known) > self.max_words:
+            self.known = {}
+        for word in set(words).difference(self.known):
+            self.known[word] = self._word(word)
+        spelled = [self.known[word] for word in words]
+        tokens = np.frombuffer(b"".join(spelled), np.int32).reshape(-1, 3).copy()
+        ends = np.cumsum([0, *map(len, words)])
+        tokens[:, 1:] += np.repeat(ends[:-1], [len(s) // 12 for s in spelled]).astype(np.int32)[:, None]
+        return tokens
+
+
 def read_turns(formatted: str) -> list[tuple[str, str]]:
     """The turns back from a formatted conversation."""
     return [(unescape(role), unescape(text)) for role, text in TURN.findall(formatted)]
@@ -95,15 +146,20 @@ def format_conversations(turns: DataFrame, tokenizer_path: str) -> DataFrame:
     """
     definition = Path(tokenizer_path).read_text()
     schema = "conv_key string, formatted string, ids array<int>, starts array<int>, ends array<int>, loss array<boolean>"
+    columns = ["conv_key", "formatted", "ids", "starts", "ends", "loss"]
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = chat_tokenizer(definition)
-        for group in grouped_frames(batches, ["conv_key"]):
-            text, spans = render(list(zip(group["role"], group["text"], strict=True)))
-            found = tokenizer.encode(text, add_special_tokens=False)
-            offsets = np.array(found.offsets, np.int64).reshape(-1, 2)
-            row = (group["conv_key"].iloc[0], text, found.ids, offsets[:, 0], offsets[:, 1], loss_mask(offsets, spans))
-            yield pd.DataFrame([row], columns=["conv_key", "formatted", "ids", "starts", "ends", "loss"])
+        encoder, made, size = ChatEncoder(definition), [], 0
+        turns = (turn for batch in batches for turn in zip(batch["conv_key"], batch["role"], batch["text"], strict=True))
+        for key, group in groupby(turns, key=itemgetter(0)):
+            text, spans = render([turn[1:] for turn in group])
+            tokens = encoder.encode(text)
+            made.append((key, text, *tokens.T, loss_mask(tokens[:, 1:], spans)))
+            size += len(text)
+            if size >= FRAME_CHARS:
+                yield pd.DataFrame(made, columns=columns)
+                made, size = [], 0
+        yield pd.DataFrame(made, columns=columns)
 
     rows = turns.select(
         F.coalesce(F.col("conv_id").cast("string"), F.lit("")).alias("conv_key"),

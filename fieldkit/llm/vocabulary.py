@@ -42,7 +42,7 @@ def byte_encoding(ranks: bytes):
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={})
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """The printable character that byte-level vocabularies write for each byte."""
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     rest = (b for b in range(256) if b not in printable)
@@ -69,7 +69,7 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.merge = self.tokenizer.model.tokenize
-        self.letters = _byte_letters()
+        self.letters = byte_letters()
         self.max_words = max_words
         self.known: dict[str, bytes] = {}
         self.before: dict[str, bytes] = {}
