@@ -4,7 +4,7 @@ Texts are split into words by the vocabulary's pattern and written, block by
 block, as numbers into the list of the block's distinct words. Spark then encodes
 each distinct word of the corpus once: a higher-order fold over its bytes joins,
 step by step, the neighbouring pieces whose union has the lowest rank, looking
-ranks up in a literal map. A join brings the ids back to the blocks. Decoding
+ranks up in a literal map. The ids then go back to the blocks that use the word. Decoding
 joins the byte pieces of the ids.
 """
 
@@ -18,7 +18,9 @@ from collections.abc import Iterator
 from contextlib import suppress
 from functools import lru_cache
 from pathlib import Path
+from zlib import crc32
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark import TaskContext
@@ -42,6 +44,8 @@ SPACES = re.compile(r"\s ")
 PLAIN = re.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f]+([,.;:!?]?)")
 #: Characters of text whose documents share one list of words.
 BLOCK_CHARS = 16_000_000
+#: Partitions of texts whose words are folded together.
+FOLDED_TOGETHER = 4096
 #: The fold takes a number of steps that grows with the square of a word's length.
 #: Longer words, which natural text hardly has, are merged by the vocabulary's library.
 FOLDED_BYTES = 64
@@ -103,10 +107,15 @@ def folded_ids(word: Column, shifts: Column, slots: Column) -> Column:
 
 
 class BlockWords:
-    """Texts written as numbers: token ids, and from :data:`FIRST_WORD` on the block's distinct other words."""
+    """Texts written as numbers: token ids, and from :data:`FIRST_WORD` on the block's distinct other words.
 
-    def __init__(self, encoding, direct: dict[str, bytes]):
+    Words are dealt into ``shares`` by their hash. The n-th word of a share has the
+    number n * shares + share, so a share's list of words tells their numbers.
+    """
+
+    def __init__(self, encoding, direct: dict[str, bytes], shares: int):
         self.encoding, self.direct = encoding, direct
+        self.shares: list[list[str]] = [[] for _ in range(shares)]
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.words: dict[str, bytes] = {}
         #: Numbers of what follows a space, up to the next one.
@@ -116,9 +125,13 @@ class BlockWords:
         """One word of the split pattern."""
         found = self.direct.get(word) or self.words.get(word)
         if found is None:
-            if len(word.encode()) > FOLDED_BYTES:
+            spelled = word.encode()
+            if len(spelled) > FOLDED_BYTES:
                 return array("I", self.encoding.encode_ordinary(word)).tobytes()
-            found = self.words[word] = (FIRST_WORD + len(self.words)).to_bytes(4, "little")
+            share = crc32(spelled) % len(self.shares)
+            place = len(self.shares[share]) * len(self.shares) + share
+            self.shares[share].append(word)
+            found = self.words[word] = (FIRST_WORD + place).to_bytes(4, "little")
         return found
 
     def numbers(self, text: str) -> bytes:
@@ -141,51 +154,67 @@ class BlockWords:
         return self.numbers(first) + b"".join(map(known.__getitem__, rest))
 
 
-def numbered_texts(texts: DataFrame, content: bytes) -> DataFrame:
+def numbered_texts(texts: DataFrame, content: bytes, shares: int) -> DataFrame:
     """Texts as numbers, and the words that the numbers of a block stand for, stored.
 
-    Rows are ``block, doc_id, numbers`` per text and ``block, words`` per block.
+    Rows are ``block, doc_id, numbers`` per text and ``block, share, words`` per share of a block's words.
     """
 
     def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = byte_encoding(content)
-        direct = {}
+        encoding, direct = byte_encoding(content), {}
         for rank, piece in byte_pieces(content).items():
             with suppress(UnicodeDecodeError):
                 direct[piece.decode()] = rank.to_bytes(4, "little")
-        at, size, block = TaskContext.get().partitionId() << 32, 0, BlockWords(encoding, direct)
+        at, size, block = TaskContext.get().partitionId() << 32, 0, BlockWords(encoding, direct, shares)
 
         def words() -> pd.DataFrame:
-            return pd.DataFrame({"block": [at], "doc_id": [None], "numbers": [None], "words": [list(block.words)]})
+            found = {"share": range(shares), "words": block.shares}
+            return pd.DataFrame({"block": at, "doc_id": None, "numbers": None, **found})
 
         for batch in batches:
             made = [block.document(text) for text in batch["text"]]
-            yield pd.DataFrame({"block": at, "doc_id": batch["doc_id"], "numbers": made, "words": None})
+            yield pd.DataFrame({"block": at, "doc_id": batch["doc_id"], "numbers": made, "share": -1, "words": None})
             size += int(batch["text"].str.len().sum())
             if size >= BLOCK_CHARS:
                 yield words()
-                at, size, block = at + 1, 0, BlockWords(encoding, direct)
+                at, size, block = at + 1, 0, BlockWords(encoding, direct, shares)
         yield words()
 
-    return stored(texts.mapInPandas(number, "block long, doc_id string, numbers binary, words array<string>"), "numbered-texts")
+    return stored(texts.mapInPandas(number, "block long, doc_id string, numbers binary, share int, words array<string>"), "numbered-texts")
 
 
-def folded_words(words: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """``word, ids`` of each distinct ``word``, stored."""
+def folded_words(words: DataFrame, ranks: dict[bytes, int], shares: int) -> DataFrame:
+    """``block, table`` from ``block, share, words``: for every word the count of its ids, its number and the ids.
+
+    A share is shuffled once, and each of its distinct words is folded once for up to
+    :data:`FOLDED_TOGETHER` partitions of texts. That bounds the list of blocks that use a word.
+    """
     shifts, slots = merge_map(ranks)
     single = literal([ranks[bytes([b])] for b in range(256)])
-
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch.assign(ids=[ids.astype("<u4").tobytes() for ids in batch["ids"]])
-
-    letters = F.split(F.decode(F.encode("word", "UTF-8"), "ISO-8859-1"), "")
-    pieces = F.transform(letters, lambda letter: F.get(single, F.ascii(letter)))
+    group = F.shiftright("block", 32) / FOLDED_TOGETHER
     # Folding takes long for few bytes: a fixed number of partitions keeps adaptive execution from merging them.
     partitions = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    distinct = words.repartition(partitions, "word").distinct().select("word", pieces.alias("pieces"))
-    ids = folded_ids(F.col("pieces"), literal(shifts), literal(slots)).cast("array<int>")
-    return stored(distinct.select("word", ids.alias("ids")).mapInPandas(pack, "word string, ids binary"), "folded-words")
+    dealt = words.withColumn("group", F.floor(group)).repartition(partitions, "group", "share")
+    places = dealt.select("group", "share", "block", F.posexplode("words").alias("at", "word"))
+    used = F.collect_list(F.struct("block", (F.col("at") * shares + F.col("share")).alias("number")))
+    distinct = places.groupBy("group", "share", "word").agg(used.alias("used"))
+    letters = F.split(F.decode(F.encode("word", "UTF-8"), "ISO-8859-1"), "")
+    pieces = F.transform(letters, lambda letter: F.get(single, F.ascii(letter)))
+    folded = distinct.select("used", pieces.alias("pieces")).select("used", folded_ids(F.col("pieces"), literal(shifts), literal(slots)).cast("array<int>").alias("ids"))
+    entries = folded.select("ids", F.explode("used").alias("used"))
+    entry = F.concat(F.array(F.size("ids"), F.col("used.number")), "ids")
+    return entries.groupBy(F.col("used.block").alias("block")).agg(F.flatten(F.collect_list(entry)).alias("table"))
+
+
+def word_table(direct: list[bytes], table: np.ndarray) -> dict[int, bytes]:
+    """Ids of every number of a block, from its ``table`` of counts, numbers and ids."""
+    numbers, spelled, at = table.tolist(), table.astype("<u4").tobytes(), 0
+    found = dict(enumerate(direct))
+    while at < len(numbers):
+        end = at + 2 + numbers[at]
+        found[FIRST_WORD + numbers[at + 1]] = spelled[4 * at + 8 : 4 * end]
+        at = end
+    return found
 
 
 def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
@@ -199,31 +228,18 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
     content, ranks = Path(ranks_path).read_bytes(), read_ranks(ranks_path)
     if max(ranks.values()) >= (1 << ID_BITS) - 1:
         raise ValueError("token ids must be below 65535")
-    numbered = numbered_texts(texts_of(docs.withColumn("doc_id", F.col("doc_id").cast("string"))), content)
-    places = numbered.where("words is not null").select("block", F.posexplode("words").alias("at", "word"))
-    folded = folded_words(places.select("word"), ranks)
-    found = places.join(folded, "word").groupBy("block").agg(F.sort_array(F.collect_list(F.struct("at", "ids"))).alias("words"))
-    tables = found.select("block", F.lit(None).cast("string").alias("doc_id"), F.lit(None).cast("binary").alias("numbers"), F.col("words.ids").alias("words"))
-    texts = numbered.where("numbers is not null").withColumn("words", F.lit(None).cast("array<binary>"))
-
-    def assemble(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    shares = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    numbered = numbered_texts(texts_of(docs.withColumn("doc_id", F.col("doc_id").cast("string"))), content, shares)
+    tables = folded_words(numbered.where("words is not null").select("block", "share", "words"), ranks, shares)
+    texts = numbered.where("numbers is not null").select("block", "doc_id", "numbers")
+
+    def assemble(table: pd.DataFrame, texts: pd.DataFrame) -> pd.DataFrame:
         direct = [i.to_bytes(4, "little") for i in range(FIRST_WORD)]
-        table, of = direct, None
-        for batch in batches:
-            ids, made = [], []
-            for block, doc_id, numbers, words in batch.itertuples(index=False):
-                if block != of:
-                    table, of = direct, block
-                if numbers is None:
-                    table = direct + list(words)
-                else:
-                    ids.append(doc_id)
-                    made.append(b"".join([table[n] for n in array("I", numbers)]))
-            yield pd.DataFrame({"doc_id": ids, "ids": made}).astype({"doc_id": "string"})
-
-    # The words of a block come before its texts.
-    rows = tables.unionByName(texts).repartition("block").sortWithinPartitions("block", F.col("numbers").isNotNull())
-    made = rows.mapInPandas(assemble, "doc_id string, ids binary")
+        ids = word_table(direct, table["table"].iloc[0] if len(table) else np.zeros(0, np.int32)).__getitem__
+        made = [b"".join(map(ids, array("I", numbers))) for numbers in texts["numbers"]]
+        return pd.DataFrame({"doc_id": texts["doc_id"], "ids": made})
+
+    made = tables.groupBy("block").cogroup(texts.groupBy("block")).applyInPandas(assemble, "doc_id string, ids binary")
     return made.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType).alias("doc_id"), "ids")
 
 
