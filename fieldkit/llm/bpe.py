@@ -1,20 +1,18 @@
-"""Byte-level BPE encoding and decoding with merges folded by Spark.
+"""Byte-level BPE encoding and decoding.
 
-Texts are split into words by the vocabulary's pattern, and the documents of a
-task are written as numbers into the list of their distinct words. Spark then
-encodes each distinct word once: a higher-order fold over its bytes joins, step
-by step, the neighbouring pieces whose union has the lowest rank, looking ranks
-up in a literal map. Decoding joins the byte pieces of the ids.
+Texts are split into words by the vocabulary's pattern. A word's bytes are
+joined into tokens, the lowest rank first, and each task remembers the words it
+met, so a common word is merged once. Documents stay where they are:
+nothing is shuffled or gathered. Decoding joins the byte pieces of the ids.
 """
 
 from __future__ import annotations
 
 import base64
-import json
 import re
 from array import array
-from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 from pathlib import Path
 
 import pandas as pd
@@ -23,159 +21,106 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldkit.llm.common import read_documents, stored, texts_of
-from fieldkit.llm.vocabulary import SPLIT_PATTERN, byte_encoding, read_ranks, tokenizer_file
-
-#: Token ids fit into this many bits.
-ID_BITS = 16
-#: Sizes of the two literal arrays that make up the merge map. Two pairs of ids never
-#: agree modulo both, because the sizes have no common factor and a product above 2**32.
-SHIFTS, SLOTS = 30_011, 262_147
-#: Spreads neighbouring pairs over the slots.
-SPREAD = 1_540_483_477
-#: Numbers from here on stand for words that are no token.
-FIRST_WORD = 1 << ID_BITS
-SPACES = re.compile(r"\s ")
-#: Characters of text whose documents share one list of words.
-BLOCK_CHARS = 4_000_000
-#: The fold takes a number of steps that grows with the square of a word's length.
-#: Longer words, which natural text hardly has, are merged by the vocabulary's library.
-FOLDED_BYTES = 64
-
-
-def merge_map(ranks: dict[bytes, int]) -> tuple[list[int], list[int]]:
-    """Every pair of tokens that joins to a token, as a map without collisions: shifts and slots.
-
-    A pair's place is its number modulo the slots, moved by the shift of its group;
-    shifts are chosen, largest group first, so that all places differ. A slot holds
-    the pair's number and the joined token, which is also its rank.
-    """
-    groups: dict[int, list[tuple[int, int]]] = {}
-    for piece, rank in ranks.items():
-        for cut in range(1, len(piece)):
-            left, right = ranks.get(piece[:cut]), ranks.get(piece[cut:])
-            if left is not None and right is not None:
-                pair = (left << ID_BITS) + right
-                groups.setdefault(pair % SHIFTS, []).append((pair, rank))
-    shifts, slots = [0] * SHIFTS, [-1] * SLOTS
-    for group, pairs in sorted(groups.items(), key=lambda g: -len(g[1])):
-        shift = 0
-        while any(slots[(pair * SPREAD + shift) % SLOTS] >= 0 for pair, _ in pairs):
-            shift += 1
-            if shift == SLOTS:
-                raise ValueError("the vocabulary has more merges than the map has room for")
-        shifts[group] = shift
-        for pair, rank in pairs:
-            slots[(pair * SPREAD + shift) % SLOTS] = (pair << ID_BITS) + rank
-    return shifts, slots
-
-
-def literal(values: list[int]) -> Column:
-    return F.from_json(F.lit(json.dumps(values)), "array<bigint>")
-
-
-def folded_ids(word: Column, shifts: Column, slots: Column) -> Column:
-    """Token ids of a word given as the ids of its single bytes.
-
-    Each step joins the neighbours whose union has the lowest rank, the first of them on a tie.
-    """
-
-    def joined(left: Column, right: Column, at: Column) -> Column:
-        """Rank of the union and place of the pair in one number, so that the smallest number is the next merge."""
-        pair = F.shiftleft(left, ID_BITS) + right
-        found = F.get(slots, (pair * SPREAD + F.get(shifts, pair % SHIFTS)) % SLOTS)
-        return F.when(F.shiftright(found, ID_BITS) == pair, F.shiftleft(found.bitwiseAND(FIRST_WORD - 1), ID_BITS) + at)
-
-    def step(pieces: Column, _: Column) -> Column:
-        pairs = F.transform(F.slice(pieces, 2, FOLDED_BYTES), lambda right, at: joined(F.get(pieces, at), right, at))
-        return F.get(F.transform(F.array(F.array_min(pairs)), lambda lowest: after(pieces, lowest)), 0)
-
-    def after(pieces: Column, lowest: Column) -> Column:
-        at = lowest.bitwiseAND(FIRST_WORD - 1).cast("int")
-        rest = F.slice(pieces, at + 3, FOLDED_BYTES)
-        return F.when(lowest.isNull(), pieces).otherwise(F.concat(F.slice(pieces, 1, at), F.array(F.shiftright(lowest, ID_BITS)), rest))
-
-    return F.aggregate(F.slice(word, 2, FOLDED_BYTES), word, step)
+from fieldkit.llm.vocabulary import SPLIT_PATTERN, tokenizer_file
 
-
-class BlockWords:
-    """Documents written as numbers: token ids, and from :data:`FIRST_WORD` on the block's distinct other words."""
-
-    def __init__(self, content: bytes, ranks: dict[bytes, int]):
-        self.encoding, self.ranks = byte_encoding(content), ranks
+SPACES = re.compile(r"\s ")
+#: Characters of words, and of parts of texts between spaces, that an encoder remembers before it starts anew.
+KNOWN_CHARS = 8_000_000
+#: From here on, looking through all pieces of a word for the next union would be slower than a heap.
+LONG_BYTES = 200
+
+
+def merged(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Token ids of a word: its neighbouring pieces are joined in order of the union's rank, the first of them on a tie."""
+    if word in ranks:
+        return [ranks[word]]
+    if len(word) > LONG_BYTES:
+        return merged_long(word, ranks)
+    get, none = ranks.get, 1 << 32
+    pieces = [word[at : at + 1] for at in range(len(word))]
+    unions = [get(word[at : at + 2], none) for at in range(len(word) - 1)]
+    # The word itself is no token, so two pieces always remain.
+    while (lowest := min(unions)) != none:
+        at = unions.index(lowest)
+        del unions[at]
+        piece = pieces[at] = pieces[at] + pieces.pop(at + 1)
+        if at < len(unions):
+            unions[at] = get(piece + pieces[at + 1], none)
+        if at:
+            unions[at - 1] = get(pieces[at - 1] + piece, none)
+    return [ranks[piece] for piece in pieces]
+
+
+def merged_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The same for a word of any length in n log n steps, with the next unions on a heap."""
+    size = len(word)
+    # A piece is known by its start; ``ends`` is 0 where no piece starts any more.
+    ends, before = list(range(1, size + 1)), list(range(-1, size))
+    unions = [(ranks[word[at : at + 2]], at, at + 1, at + 2) for at in range(size - 1) if word[at : at + 2] in ranks]
+    heapify(unions)
+    while unions:
+        _, start, middle, end = heappop(unions)
+        if ends[start] != middle or ends[middle] != end:
+            continue
+        ends[start], ends[middle], before[end] = end, 0, start
+        if start and (rank := ranks.get(word[before[start] : end])) is not None:
+            heappush(unions, (rank, before[start], start, end))
+        if end < size and (rank := ranks.get(word[start : ends[end]])) is not None:
+            heappush(unions, (rank, start, end, ends[end]))
+    return [ranks[word[start:end]] for start, end in enumerate(ends) if end]
+
+
+class TextEncoder:
+    """Encodes texts by the ranks in a ``.tiktoken`` file's content, as little-endian unsigned 32-bit ids."""
+
+    def __init__(self, content: bytes):
+        self.ranks = {piece: rank for rank, piece in byte_pieces(content).items()}
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.words: dict[bytes, int] = {}
-        self.known: dict[str, bytes] = {}
-
-    def numbers(self, text: str) -> bytes:
-        found = array("i")
-        for word in self.split(text):
-            spelled = word.encode()
-            rank = self.ranks.get(spelled)
-            if rank is not None:
-                found.append(rank)
-            elif len(spelled) > FOLDED_BYTES:
-                found.extend(self.encoding.encode_ordinary(word))
-            else:
-                found.append(FIRST_WORD + self.words.setdefault(spelled, len(self.words)))
-        return found.tobytes()
-
-    def document(self, text: str) -> bytes:
-        # The pattern always splits before a single space, so the parts between spaces are split once each.
+        self.words: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+        self.chars = 0
+
+    def _words(self, text: str) -> bytes:
+        found, known = self.split(text), self.words
+        for word in found:
+            if word not in known:
+                known[word] = array("I", merged(word.encode(), self.ranks)).tobytes()
+                self.chars += len(word)
+        return b"".join([known[word] for word in found])
+
+    def encode(self, text: str) -> bytes:
+        if self.chars > KNOWN_CHARS:
+            self.words, self.parts, self.chars = {}, {}, 0
         if SPACES.search(text):
-            return self.numbers(text)
+            return self._words(text)
+        # The pattern always splits before a single space, so the parts after one can be looked up.
         first, *rest = text.split(" ")
-        parts, known = [first, *[" " + part for part in rest]], self.known
-        for part in set(parts).difference(known):
-            known[part] = self.numbers(part)
-        return b"".join([known[part] for part in parts])
+        known = self.parts
+        for part in set(rest).difference(known):
+            known[part] = self._words(" " + part)
+            self.chars += len(part)
+        return self._words(first) + b"".join([known[part] for part in rest])
+
+
+@lru_cache(maxsize=1)
+def text_encoder(content: bytes) -> TextEncoder:
+    """One encoder per Python worker, which keeps the words it knows from task to task."""
+    return TextEncoder(content)
 
 
 def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
     """``doc_id, ids`` per row of ``docs`` (``doc_id, text``; null text is empty), stored.
 
     ``ids`` holds little-endian unsigned 32-bit token ids, as the vocabulary's own
-    library gives them without special tokens. The documents of a block and its list
-    of words travel as one row, so nothing is shuffled.
+    library gives them without special tokens.
     """
-    content, ranks = Path(ranks_path).read_bytes(), read_ranks(ranks_path)
-    if max(ranks.values()) >= (1 << ID_BITS) - 1:
-        raise ValueError("token ids must be below 65535")
-    shifts, slots = merge_map(ranks)
-
-    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ranks = {piece: rank for rank, piece in byte_pieces(content).items()}
-        single = [ranks[bytes([b])] for b in range(256)]
-        block, ids, texts, size = BlockWords(content, ranks), [], [], 0
-
-        def row() -> pd.DataFrame:
-            words = [[single[b] for b in word] for word in block.words]
-            return pd.DataFrame({"doc_ids": [ids], "texts": [texts], "words": [words]})
-
-        for batch in batches:
-            for doc_id, text in batch.itertuples(index=False):
-                ids.append(doc_id)
-                texts.append(block.document(text))
-                size += len(text)
-                if size >= BLOCK_CHARS:
-                    yield row()
-                    block, ids, texts, size = BlockWords(content, ranks), [], [], 0
-        if ids:
-            yield row()
-
-    def assemble(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        direct = [i.to_bytes(4, "little") for i in range(FIRST_WORD)]
-        for batch in batches:
-            for doc_ids, texts, words in batch.itertuples(index=False):
-                table = direct + [array("I", word.tolist()).tobytes() for word in words]
-                for lo in range(0, len(texts), 500):
-                    made = [b"".join([table[n] for n in array("i", text)]) for text in texts[lo : lo + 500]]
-                    yield pd.DataFrame({"doc_id": doc_ids[lo : lo + 500], "ids": made}).astype({"doc_id": "string"})
-
-    texts = texts_of(docs).withColumn("doc_id", F.col("doc_id").cast("string"))
-    blocks = texts.mapInPandas(number, "doc_ids array<string>, texts array<binary>, words array<array<bigint>>")
-    merged = F.transform("words", lambda word: folded_ids(word, literal(shifts), literal(slots)).cast("array<int>"))
-    made = blocks.select("doc_ids", "texts", merged.alias("words")).mapInPandas(assemble, "doc_id string, ids binary")
-    return stored(made.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType).alias("doc_id"), "ids"), "token-ids")
+    content = Path(ranks_path).read_bytes()
+
+    @F.pandas_udf("binary")
+    def ids(texts: pd.Series) -> pd.Series:
+        return pd.Series([*map(text_encoder(content).encode, texts)], dtype=object)
+
+    return stored(texts_of(docs).select("doc_id", ids("text").alias("ids")), "token-ids")
 
 
 @lru_cache(maxsize=1)

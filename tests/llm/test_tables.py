@@ -133,6 +133,18 @@ def test_byte_pairs_equal_the_library_and_decode(spark):
         assert array("I", r["ids"]).tolist() == library.encode_ordinary(text) and r["back"] == text.encode()
 
 
+def test_long_words_and_forgotten_words_give_the_library_s_ids(monkeypatch):
+    content = open(tokenizer_file("byte_bpe_multi_50k.tiktoken"), "rb").read()
+    library, chosen = byte_encoding(content), random.Random(4)
+    monkeypatch.setattr(bpe, "KNOWN_CHARS", 300)
+    encoder = bpe.TextEncoder(content)
+    for size in (3, 90, 199, 201, 5000, 50_000):
+        word = "".join(chosen.choice("aeinrst漢") for _ in range(size))
+        for text in (word, f"a {word} {word}"):
+            assert array("I", encoder.encode(text)).tolist() == library.encode_ordinary(text)
+        assert len(encoder.words) < 10
+
+
 def test_packed_pieces_fill_sequences_without_gaps(spark):
     found = packing.packed_documents(spark, SMALL).toPandas().sort_values(["sequence_id", "offset"])
     ends = found["offset"] + found["length"]
