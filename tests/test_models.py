@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fieldkit.operators import classify as K
 from fieldkit.operators import labels as L
+from fieldkit.operators import text as T
 from fieldkit.plans import classifier, health, study, text
 from fieldkit.plans.classifier import MessageClassifier, train_and_save
 from tests.conftest import SMALL
@@ -77,6 +78,27 @@ def test_split_and_fold_shares(spark):
         assert abs(r["count"] / m - 0.2) <= 0.01 + 3 * math.sqrt(0.16 / m)
 
 
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_weights_leave_the_counts_in_place_while_terms_are_few(spark, monkeypatch):
+    counts = spark.createDataFrame([(1, "a", 1), (1, "b", 1), (2, "a", 1)], "id long, term string, count long")
+    frequencies = T.document_frequency(counts, 2).where("df > 1").checkpoint(eager=True)
+    # Without estimates by size, only the count of the terms decides.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        few = T.tfidf(counts, T.for_join(frequencies), 2)
+        monkeypatch.setattr(T, "BROADCAST_TERMS", 0)
+        many = T.tfidf(counts, T.for_join(frequencies), 2)
+        assert "BroadcastHashJoin" in _plan(few) and "BroadcastHashJoin" not in _plan(many)
+        for weights in (few, many):
+            found = {(r["id"], r["term"]): r["weight"] for r in weights.collect()}
+            assert found == pytest.approx({(1, "a"): 0.579739, (1, "b"): 0.814802, (2, "a"): 1.0}, abs=1e-6)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 # ---------------------------------------------------------------- classifier on made-up messages
 
 
