@@ -82,6 +82,16 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_terms_are_counted_with_one_shuffle_in_tasks_of_bounded_size(spark, monkeypatch):
+    lemmas = spark.createDataFrame([(1, 1, "a"), (1, 2, "b"), (1, 3, "a"), (1, 4, "b"), (2, 1, "c")], "id long, position int, lemma string")
+    monkeypatch.setattr(T, "TASK_ROWS", 2)
+    dealt = T.by_document(lemmas, 5)
+    assert dealt.rdd.getNumPartitions() == 3
+    counts = T.term_counts(T.ngrams(dealt))
+    assert _plan(counts).count("Exchange ") == 1
+    assert sorted(tuple(r) for r in counts.collect()) == [(1, "a", 2), (1, "a b", 2), (1, "b", 2), (1, "b a", 1), (2, "c", 1)]
+
+
 def test_weights_leave_the_counts_in_place_while_terms_are_few(spark, monkeypatch):
     counts = spark.createDataFrame([(1, "a", 1), (1, "b", 1), (2, "a", 1)], "id long, term string, count long")
     frequencies = T.document_frequency(counts, 2).where("df > 1").checkpoint(eager=True)
