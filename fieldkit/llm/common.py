@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldkit.session import scratch_path
+from fieldkit.session import stored
 
 #: A table of keys is broadcast up to this many rows; beyond it the join shuffles.
 BROADCAST_KEYS = 500_000
@@ -17,17 +17,6 @@ BROADCAST_KEYS = 500_000
 BATCH_ROWS = 500
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new Parquet folder below the shared work root and read it back.
-
-    Cuts the lineage: later steps and retries after a lost executor read the
-    files instead of computing ``df`` again.
-    """
-    path = scratch_path(df.sparkSession, "llm", name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir.rstrip('/')}/documents.parquet")
 

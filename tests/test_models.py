@@ -109,6 +109,32 @@ def test_weights_leave_the_counts_in_place_while_terms_are_few(spark, monkeypatc
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_features_leave_documents_in_place_while_terms_are_few(spark, monkeypatch):
+    rows = [(1, "roads flood"), (1, "a road"), (1, "a road"), (2, "road"), (3, None), (4, "new words")]
+    rows = spark.createDataFrame(rows, "id long, message string")
+    lexicon, exceptions = spark.createDataFrame([("road",)], "lemma string"), spark.createDataFrame([], "word string, lemma string")
+    words, _ = K.doc_words(rows, lexicon, exceptions)
+    hashed = {w: spark.range(1).select(F.xxhash64(F.lit(w))).first()[0] for w in ("a", "road", "flood", "new", "words")}
+    found = {r["id"]: r["words"] for r in words.collect()}
+    assert found == {1: [hashed[w] for w in ("a", "road", "road", "flood")], 2: [hashed["road"]], 3: [], 4: [hashed["new"], hashed["words"]]}
+    folds = words.withColumn("fold", (F.col("id") % 2).cast("int"))
+    idfs = K.fold_idfs(folds.where("id < 4"), 2, 2)
+    # "road" is in documents 1 and 2; without fold 1, only document 2 is left.
+    idf = {r["term"]: r["idfs"] for r in idfs.collect()}
+    assert len(idf) == 6 and idf[hashed["road"]] == pytest.approx([math.log(3 / 2) + 1, 1.0, math.log(4 / 3) + 1])
+    assert idf[hashed["flood"]] == pytest.approx([math.log(3 / 2) + 1, 0.0, math.log(4 / 2) + 1])
+    few = K.hashed_features(folds, idfs, 2, 64)
+    assert "Exchange" not in _plan(few)
+    monkeypatch.setattr(T, "BROADCAST_TERMS", 0)
+    many = K.hashed_features(folds, idfs, 2, 64)
+    assert "Exchange" in _plan(many)
+    for which in range(3):
+        first, second = (K.feature_matrix(f.orderBy("id").toPandas()["cells"], 64, which) for f in (few, many))
+        assert (first == second).all() and not first[2:].any()
+        # Without fold 1, nothing of document 1 is known but "road".
+        assert first[1, hashed["road"] % 64] == 3 and (which != 1 or np.count_nonzero(first[0]) == 1)
+
+
 # ---------------------------------------------------------------- classifier on made-up messages
 
 
