@@ -49,21 +49,22 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(rest)}
 
 
-class WordEncoder:
+class WordEncoder(dict):
     """Encodes texts with a lower-casing ``tokenizers`` vocabulary that never joins letters
     with punctuation or text across white space.
 
     Such a vocabulary encodes a text as the sequence of its words, so each distinct
-    word is encoded once and remembered. Plain Latin words go straight to the
-    merges, all others through the whole tokenizer. Ids are little-endian unsigned
-    32-bit integers. Of the words met before the last ``max_words``, only those in
-    use are remembered.
+    word is encoded once and remembered: this dictionary maps words to their ids.
+    Plain Latin words go straight to the merges, also with ASCII marks at their end;
+    all others through the whole tokenizer. Ids are little-endian unsigned 32-bit
+    integers. Of the words met before the last ``max_words``, only those in use are
+    remembered.
     """
 
-    PLAIN = re.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f]+")
-    MARKS = frozenset(",.;:!?")
+    PLAIN = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f]+)([!-/:-@\\[-`{-~]*)")
 
     def __init__(self, definition: str, max_words: int = 150_000):
+        super().__init__({"": b""})
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -71,42 +72,33 @@ class WordEncoder:
         self.merge = self.tokenizer.model.tokenize
         self.letters = byte_letters()
         self.max_words = max_words
-        self.known: dict[str, bytes] = {}
         self.before: dict[str, bytes] = {}
 
     def _plain(self, word: str) -> bytes:
         lower = word.lower()
-        found = self.known.get(lower) or self.before.get(lower)
+        found = self.get(lower) or self.before.get(lower)
         if found is None:
             spelled = lower if lower.isascii() else lower.encode().decode("latin-1").translate(self.letters)
-            found = array("I", [token.id for token in self.merge(spelled)]).tobytes()
-            self.known[lower] = found
+            found = self[lower] = array("I", [token.id for token in self.merge(spelled)]).tobytes()
         return found
 
-    def _learn(self, words: set[str]) -> None:
-        known, before, plain, others = self.known, self.before, self.PLAIN.fullmatch, []
-        for word in words:
-            if word in before:
-                known[word] = before[word]
-            elif plain(word):
-                known[word] = self._plain(word)
-            elif word[-1] in self.MARKS and plain(word, 0, len(word) - 1):
-                known[word] = self._plain(word[:-1]) + self._mark(word[-1])
+    def __missing__(self, word: str) -> bytes:
+        found = self.before.get(word)
+        if found is None:
+            if word.isascii() and word.isalpha():
+                found = self._plain(word)
+            elif plain := self.PLAIN.fullmatch(word):
+                letters, marks = plain.groups()
+                found = self._plain(letters) + self[marks]
             else:
-                others.append(word)
-        for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
-            known[word] = array("I", found.ids).tobytes()
-
-    def _mark(self, mark: str) -> bytes:
-        if mark not in self.known:
-            self.known[mark] = array("I", self.tokenizer.encode(mark, add_special_tokens=False).ids).tobytes()
-        return self.known[mark]
+                found = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        self[word] = found
+        return found
 
     def encode(self, text: str) -> bytes:
         words = WHITE.split(text) if SEPARATORS.search(text) else text.split()
-        if len(self.known) > self.max_words:
-            self.before, self.known = self.known, {}
-        new = set(words).difference(self.known)
-        if new:
-            self._learn(new - {""})
-        return b"".join([self.known[word] for word in words if word])
+        if len(self) > self.max_words:
+            self.before = dict(self)
+            self.clear()
+            self[""] = b""
+        return b"".join(map(self.__getitem__, words))

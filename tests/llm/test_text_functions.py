@@ -52,6 +52,25 @@ def test_word_encoder_equals_the_whole_tokenizer():
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
+def test_words_with_marks_at_their_end_go_to_the_merges():
+    from tokenizers import Tokenizer
+
+    class Recorded:
+        def __init__(self, tokenizer):
+            self.tokenizer, self.seen = tokenizer, []
+
+        def encode(self, text, **options):
+            self.seen.append(text)
+            return self.tokenizer.encode(text, **options)
+
+    path = tokenizer_file("word_bpe_49k.json")
+    encoder, whole = WordEncoder(open(path).read()), Tokenizer.from_file(path)
+    encoder.tokenizer = recorded = Recorded(encoder.tokenizer)
+    text = "water$$$ House$$$ d\u00e9j\u00e0?! dogs' people?! (water)"
+    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+    assert recorded.seen == ["$$$", "?!", "'", "(water)"]
+
+
 def test_repeated_words_cover_every_window_found_twice():
     def plain(words: list[str]) -> int:
         windows = [tuple(words[i : i + 8]) for i in range(len(words) - 7)]
