@@ -135,6 +135,28 @@ def test_features_leave_documents_in_place_while_terms_are_few(spark, monkeypatc
         assert first[1, hashed["road"] % 64] == 3 and (which != 1 or np.count_nonzero(first[0]) == 1)
 
 
+def test_held_out_documents_stay_in_place_with_more_terms_than_all_folds_allow(spark, monkeypatch):
+    words = spark.createDataFrame([(i, i % 2, [7, 8, 10 + i]) for i in range(8)], "id long, fold int, words array<long>")
+    idfs = K.fold_idfs(words, 1, 2)
+    monkeypatch.setattr(T, "BROADCAST_TERMS", 4)
+    # Ten terms: with three idfs they are 40 numbers, with one only 20, and 28 are sent to every task.
+    assert "Exchange" in _plan(K.hashed_features(words, idfs, 1, 64))
+    tables, features = [], K.hashed_features
+
+    def watched(documents, table, *rest):
+        tables.append(table.collect())
+        found = features(documents, table, *rest)
+        assert "Exchange" not in _plan(found)
+        return found
+
+    monkeypatch.setattr(K, "hashed_features", watched)
+    forest = K.Forest.of([0], [(10, 0, 1, 2, 8, 0.5), (0, 0, -1, -1, 4, 0.0), (0, 0, -1, -1, 4, 1.0)])
+    rows = words.select("id", F.array(F.lit(0)).alias("values"))
+    # The forest says 1 for the term 10 of document 0, but only document 0 has it, so it is unknown there.
+    assert K.held_out_accuracy(rows, words, idfs, 1, [[forest], [forest]], (2,), 64) == {2: [1.0, 1.0]}
+    assert [len(t) for t in tables] == [6, 6] and all(len(r["idfs"]) == 1 for t in tables for r in t)
+
+
 # ---------------------------------------------------------------- classifier on made-up messages
 
 
