@@ -5,11 +5,14 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from fieldkit.functions.lemma_rules import NOUN_RULES
 from fieldkit.operators import text as T
 from fieldkit.operators.features import Lemmas, text_shape, with_terms
+from fieldkit.operators.logistic import fit_together
 from fieldkit.plans import recall
 from fieldkit.session import scratch_path
 
@@ -64,6 +67,28 @@ def test_thresholds_favour_recall(spark):
     assert recall.best_thresholds(scored, 2, beta=0.1)[0] == 0.9
 
 
+def test_regressions_of_all_labels_and_folds_share_their_jobs(spark):
+    chosen, rows = random.Random(5), []
+    for i in range(300):
+        x = [chosen.random() * (j + 1) for j in range(4)]
+        sparse = Vectors.sparse(5, list(range(4)), x) if i % 2 else Vectors.dense([*x, 0.0])
+        rows.append((sparse, [int(x[j % 4] + chosen.random() > 1 + j / 9) for j in range(12)] + [0, 1], i % 3))
+    rows = spark.createDataFrame(rows, ["features", "values", "fold"]).repartition(2)
+    fits = [(fold, label) for fold in (0, 1, None) for label in range(14)]
+    spark.sparkContext.setJobGroup("fits", "")
+    found = fit_together(rows, fits, 1e-3, 60)
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("fits"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs < 3 * len(fits)
+    for fold, label in ((1, 2), (None, 7)):
+        own = rows.where("true" if fold is None else f"fold != {fold}").select("features", F.col("values")[label].cast("double").alias("label"))
+        alone = LogisticRegression(standardization=False, regParam=1e-3, maxIter=60).fit(own)
+        at = fits.index((fold, label))
+        assert [*found.weights[at], found.intercepts[at]] == pytest.approx([*alone.coefficients, alone.intercept], abs=0.02)
+    scores = rows.select(found.part(28, 14).scores(F.col("features")).alias("s")).collect()
+    assert len(scores) == 300 and all(r["s"][12:] == [0.0, 1.0] for r in scores)
+
+
 def test_terms_are_lemmas_and_their_pairs(spark):
     lemmas = Lemmas.of(*words(spark, ["city", "child"], [("children", "child")]))
     rows = spark.createDataFrame([(1, "Cities, children: cannot"), (2, None), (3, "x")], "id long, message string")
