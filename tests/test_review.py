@@ -7,7 +7,8 @@ import datetime as dt
 import pytest
 
 from fieldkit.operators.cohort import case_forecast
-from fieldkit.plans.review import contradicted
+from fieldkit.operators.features import Lemmas
+from fieldkit.plans.review import contradicted, held_out_scores
 
 
 def test_values_that_scores_contradict(spark):
@@ -21,6 +22,19 @@ def test_values_that_scores_contradict(spark):
     assert all(limit == (ones if value == 0 else zeros) for _, _, value, _, limit in found)
 
 
+def test_held_out_scores_of_many_labels_take_few_jobs(spark):
+    # Made-up messages: label i is set where word i occurs, the last one never.
+    words = ["water", "food", "road", "fire", "tent", "cold", "help", "rain"]
+    rows = [(i, f"we have {words[i % 8]} and {words[i // 8 % 8]}", [int(j in (i % 8, i // 8 % 8)) for j in range(9)]) for i in range(192)]
+    spark.sparkContext.setJobGroup("scores", "")
+    scores = held_out_scores(spark.createDataFrame(rows, "id long, message string, values array<int>"), 9, Lemmas([], {}), folds=2)
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("scores"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    found = {r["id"]: r["scores"] for r in scores.collect()}
+    assert jobs < 150 and len(found) == 192
+    assert all((found[i][j] > 0.5) == bool(values[j]) for i, _, values in rows for j in range(9))
+
+
 def test_forecast_carries_the_last_increase_on(spark):
     day = dt.date(2020, 6, 1)
 
