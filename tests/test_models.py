@@ -220,3 +220,14 @@ def test_forests_learn_from_a_bounded_number_of_rows(spark, monkeypatch):
     monkeypatch.setattr(K, "fit_forests", watched)
     classifier.train_classifier(spark, rows, labels, nothing.select("lemma"), nothing, K.ForestParams(trees=2, depth=0, columns=64, max_rows=100))
     assert set(sizes) == {100}
+
+
+def test_labels_share_prepared_rows():
+    chosen = np.random.default_rng(1)
+    x = chosen.integers(0, 4, (300, 20)).astype(np.uint8)
+    params, shared = K.ForestParams(trees=3, depth=4, columns=20), K.TreeRows(x)
+    for label in range(3):
+        y = (x[:, label] > 1).astype(np.float32)
+        forest = K.grow_forest(shared, y, params, label)
+        assert forest.nodes() == K.grow_forest(K.TreeRows(x), y, params, label).nodes()
+        assert (forest.predict(x, 2) == y).mean() > 0.9
