@@ -231,3 +231,31 @@ def test_labels_share_prepared_rows():
         forest = K.grow_forest(shared, y, params, label)
         assert forest.nodes() == K.grow_forest(K.TreeRows(x), y, params, label).nodes()
         assert (forest.predict(x, 2) == y).mean() > 0.9
+
+
+def test_only_repeated_ids_have_their_texts_shuffled(spark, monkeypatch):
+    rows = spark.createDataFrame([(1, "b"), (1, "a"), (2, "a"), (None, "d"), (None, "c"), (3, None)], "id long, message string")
+    words, plans, store = spark.createDataFrame([("a",)], "lemma string"), {}, K.stored
+
+    def watched(df, name):
+        plans[name] = _plan(df)
+        return store(df, name)
+
+    monkeypatch.setattr(K, "stored", watched)
+    found, _ = K.doc_words(rows, words, spark.createDataFrame([], "word string, lemma string"))
+    assert {r["id"]: len(r["words"]) for r in found.collect()} == {1: 2, 2: 1, None: 2, 3: 0}
+    assert "LeftAnti" in plans["tokens"]
+
+
+def test_texts_are_scored_where_they_are(spark):
+    lexicon, exceptions = spark.createDataFrame([("road",)], "lemma string"), spark.createDataFrame([], "word string, lemma string")
+    road = spark.range(1).select(F.xxhash64(F.lit("road"))).first()[0]
+    forest = K.Forest.of([0], [(road % 64, 0, 1, 2, 9, 0.5), (0, 0, -1, -1, 5, 0.0), (0, 0, -1, -1, 4, 1.0)])
+    model = MessageClassifier(
+        labels=["x"], ngram_max=1, min_split=2, columns=64, tokenizer=classifier.TOKENIZER, idfs=spark.createDataFrame([(road, [1.0])], "term long, idfs array<double>"),
+        forests=[forest], lemma_map=spark.createDataFrame([("roads", "road")], "token string, lemma string"), lexicon=lexicon, exceptions=exceptions,
+    )
+    rows = spark.createDataFrame([(7, "Roads!"), (7, "Roads!"), (8, None), (9, "new words")], "request_id long, query string")
+    scored = classifier.score_texts(model, rows, "query")
+    assert sorted(tuple(r) for r in scored.collect()) == [(7, "x", 1), (7, "x", 1), (8, "x", 0), (9, "x", 0)]
+    assert "Exchange" not in _plan(scored) and "Join" not in _plan(scored)
